@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainsilo.operators import aggregates, bands, selection
-from grainsilo.plans.cleaning import clean_table
+from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
 from grainsilo.schema import MAIN_GRAINS, NATIONAL_GEOGRAPHY
 from grainsilo.sources import output_root, replace_table
 
@@ -95,3 +95,68 @@ def production_trends(
 def production_trends_exact_cuts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Production trends with exact band cuts, for repeatable reports."""
     return production_trends_of(clean_table(spark, base_dir), rel_err=0.0)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_GRAINS = "('Oats', 'Corn', 'Barley', 'Sorghum')"
+_DEMAND = "regexp_matches(attribute, 'Use|Utilization|Export|Feed|Residual|Food|Seed|Industrial')"
+_CATEGORY = f"CASE WHEN contains(attribute, 'Production') THEN 'Production' WHEN {_DEMAND} THEN 'Demand' END"
+
+COMMODITY_FILTER_SQL = f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean WHERE commodity IN {_GRAINS}"
+PRICE_SERIES_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT year, commodity, amount FROM clean
+WHERE commodity IN {_GRAINS} AND frequency = 'Annual' AND geography = 'United States'
+  AND contains(attribute, 'Price') AND year IS NOT NULL AND commodity IS NOT NULL AND amount IS NOT NULL
+"""
+PRODUCTION_SERIES_CTE_SQL = f"""{CLEAN_CTE_SQL},
+series AS (
+  SELECT commodity_group, geography, year, period, amount FROM clean
+  WHERE attribute = 'Production' AND geography <> 'World less U.S.' AND commodity_group IN {_GRAINS}
+    AND commodity_group IS NOT NULL AND geography IS NOT NULL AND year IS NOT NULL
+    AND period IS NOT NULL AND amount IS NOT NULL
+)"""
+PRODUCTION_SERIES_SQL = f"WITH {PRODUCTION_SERIES_CTE_SQL} SELECT * FROM series"
+CLASSIFIED_CTE_SQL = f"""{CLEAN_CTE_SQL},
+classified AS (
+  SELECT *, {_CATEGORY} AS category FROM clean WHERE commodity IN {_GRAINS} AND {_CATEGORY} IS NOT NULL
+)"""
+CLASSIFY_ATTRIBUTES_SQL = f"WITH {CLASSIFIED_CTE_SQL} SELECT year, commodity, attribute, amount, category FROM classified"
+CATEGORY_TOTALS_SQL = (
+    f"WITH {CLASSIFIED_CTE_SQL} SELECT year, commodity, category, sum(amount) AS total FROM classified GROUP BY 1, 2, 3"
+)
+PIVOT_CTE_SQL = f"""{CLASSIFIED_CTE_SQL},
+totals AS (SELECT year, commodity, category, sum(amount) AS total FROM classified GROUP BY 1, 2, 3),
+paired AS (
+  SELECT year, commodity,
+         sum(total) FILTER (WHERE category = 'Production') AS production,
+         sum(total) FILTER (WHERE category = 'Demand') AS demand
+  FROM totals GROUP BY 1, 2
+  HAVING production IS NOT NULL AND demand IS NOT NULL
+)"""
+PRODUCTION_DEMAND_PIVOT_SQL = f"WITH {PIVOT_CTE_SQL} SELECT * FROM paired"
+SCOPED_BALANCE_PIVOT_SQL = f"""
+WITH {CLASSIFIED_CTE_SQL}
+SELECT year, commodity, unit,
+       sum(amount) FILTER (WHERE category = 'Production') AS production,
+       sum(amount) FILTER (WHERE category = 'Demand') AS demand
+FROM classified WHERE geography = 'United States' AND frequency = 'Annual'
+GROUP BY 1, 2, 3 HAVING production IS NOT NULL AND demand IS NOT NULL
+"""
+EXACT_TRENDS_CTE_SQL = f"""{PRODUCTION_SERIES_CTE_SQL},
+ranked AS (SELECT amount, count(*) OVER (ORDER BY amount) AS cum, count(*) OVER () AS n FROM series),
+cuts AS (
+  SELECT min(amount) FILTER (WHERE cum >= 0.33 * n) AS low_cut, min(amount) FILTER (WHERE cum >= 0.66 * n) AS high_cut
+  FROM ranked
+),
+banded AS (
+  SELECT series.*, CASE WHEN amount <= low_cut THEN 'Low' WHEN amount <= high_cut THEN 'Medium' ELSE 'High' END AS band
+  FROM series, cuts
+),
+trends AS (
+  SELECT year, commodity_group AS commodity, geography AS region, avg(amount) AS avg_production,
+         count(*) FILTER (WHERE band = 'High') AS high_count, count(*) FILTER (WHERE band = 'Low') AS low_count
+  FROM banded GROUP BY year, commodity_group, geography
+)"""
+PRODUCTION_TRENDS_EXACT_CUTS_SQL = f"WITH {EXACT_TRENDS_CTE_SQL} SELECT * FROM trends"

@@ -118,3 +118,85 @@ def mixed_unit_series(spark: SparkSession, base_dir: str) -> DataFrame:
     """Commodity, attribute and year combinations reported in more than one unit."""
     return quality.mixed_unit_series(clean_table(spark, base_dir))
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what the job of the same name returns, over the tables
+# registered as views under their names; the tests compare the jobs with them.
+
+_TEXT = ["group_desc", "commodity_group", "geography", "commodity", "attribute", "unit", "frequency", "period", "amount"]
+_ALL = [
+    "group_id", "group_desc", "commodity_group_id", "commodity_group", "geography_id", "geography",
+    "commodity_id", "commodity", "attribute_id", "attribute", "unit_id", "unit", "year", "frequency_id",
+    "frequency", "period_id", "period", "amount", "released_at",
+]
+_TRIMMED = ", ".join(f"trim({c}, ' ') AS {c}" if c in _TEXT else c for c in _ALL)
+_NOT_NULL = " AND ".join(f"{c} IS NOT NULL" for c in _ALL)
+_STRIPPED = "regexp_replace(amount, '^\\s+|\\s+$', '', 'g')"
+_NUMBER = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+AMOUNT_AS_DOUBLE_SQL = f"CASE WHEN regexp_full_match({_STRIPPED}, {_NUMBER}) THEN TRY_CAST({_STRIPPED} AS DOUBLE) END"
+_TYPED = ", ".join(f"{AMOUNT_AS_DOUBLE_SQL} AS amount" if c == "amount" else c for c in _ALL)
+
+# The clean table as a CTE named ``clean``.
+CLEAN_CTE_SQL = f"""clean AS (
+  SELECT {_TYPED}
+  FROM (SELECT DISTINCT {_TRIMMED} FROM observations)
+  WHERE {_NOT_NULL}
+)"""
+
+TRIM_STRINGS_SQL = f"SELECT {_TRIMMED} FROM observations"
+DROP_DUPLICATE_ROWS_SQL = "SELECT DISTINCT * FROM observations"
+DROP_ROWS_WITH_NULLS_SQL = f"SELECT * FROM observations WHERE {_NOT_NULL}"
+DROP_NULLS_IN_KEY_COLUMNS_SQL = (
+    "SELECT * FROM observations WHERE commodity_group IS NOT NULL AND geography IS NOT NULL "
+    "AND year IS NOT NULL AND period IS NOT NULL AND amount IS NOT NULL"
+)
+CAST_AMOUNT_AND_YEAR_SQL = f"SELECT {_TYPED} FROM observations"
+QUARANTINE_UNPARSABLE_AMOUNTS_SQL = f"""
+SELECT *, CASE WHEN amount IS NULL THEN 'missing' ELSE 'not a number' END AS reason
+FROM observations
+WHERE amount IS NULL OR NOT regexp_full_match({_STRIPPED}, {_NUMBER})
+"""
+CLEAN_OBSERVATIONS_SQL = f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean"
+CLEANED_ROW_COUNT_SQL = f"WITH {CLEAN_CTE_SQL} SELECT count(*) AS row_count FROM clean"
+PREVIEW_FIRST_ROWS_SQL = (
+    f"WITH {CLEAN_CTE_SQL} SELECT * FROM clean ORDER BY "
+    + ", ".join(f"{c} ASC NULLS FIRST" for c in _ALL)
+    + " LIMIT 20"
+)
+IQR_FENCES_EXACT_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+ranked AS (
+  SELECT amount, count(*) OVER (ORDER BY amount) AS cum, count(*) OVER () AS n
+  FROM clean WHERE amount IS NOT NULL
+),
+q AS (
+  SELECT min(amount) FILTER (WHERE cum >= 0.25 * n) AS q1, min(amount) FILTER (WHERE cum >= 0.75 * n) AS q3
+  FROM ranked
+)
+SELECT q1, q3, q3 - q1 AS iqr, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+"""
+AMOUNT_TEXT_PROFILE_SQL = f"""
+SELECT {_STRIPPED} AS amount_text, count(*) AS rows
+FROM observations
+WHERE amount IS NULL OR NOT regexp_full_match({_STRIPPED}, {_NUMBER})
+GROUP BY 1
+"""
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows, "
+    + (f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))" if c in _TEXT else "CAST(0 AS BIGINT)")
+    + " AS blank_rows, count(*) AS rows FROM observations"
+    for c in _ALL
+)
+DUPLICATE_ROW_REPORT_SQL = f"""
+WITH per AS (SELECT commodity_id, count(*) AS rows FROM observations GROUP BY 1),
+d AS (SELECT commodity_id, count(*) AS n FROM (SELECT DISTINCT * FROM observations) GROUP BY 1),
+t AS (SELECT commodity_id, count(*) AS n FROM (SELECT DISTINCT {_TRIMMED} FROM observations) GROUP BY 1)
+SELECT per.commodity_id, per.rows, per.rows - d.n AS exact_repeats, d.n - t.n AS trim_repeats
+FROM per JOIN d USING (commodity_id) JOIN t USING (commodity_id)
+"""
+MIXED_UNIT_SERIES_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT commodity_id, attribute_id, year, count(DISTINCT unit_id) AS units, count(*) AS rows
+FROM clean GROUP BY 1, 2, 3 HAVING count(DISTINCT unit_id) >= 2
+"""
