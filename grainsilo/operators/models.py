@@ -22,10 +22,25 @@ def assemble_features(columns: list[str], out: str = "features") -> VectorAssemb
     return VectorAssembler(inputCols=list(columns), outputCol=out, handleInvalid="error")
 
 
+# Rows per training partition: boosting runs a few jobs per round, so small training
+# sets train fastest in few partitions, and large ones still spread over many.
+ROWS_PER_TRAINING_PARTITION = 500_000
+
+
+def training_partitions(train: DataFrame) -> DataFrame:
+    """Coalesce a training table to about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows."""
+    rows = train.count()
+    wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    if wanted < train.rdd.getNumPartitions():
+        return train.coalesce(wanted)
+    return train
+
+
 def boosted_regressor(
     train: DataFrame, features: list[str], label: str, rounds: int = 100, seed: int = 42
 ) -> PipelineModel:
     """Squared-error gradient-boosted trees (depth 6, step 0.3, 256 bins) on ``features``."""
+    train = training_partitions(train)
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=label,

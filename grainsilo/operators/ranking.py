@@ -144,3 +144,40 @@ def expand_copies(df: DataFrame, count_col: str, test_col: str, chunk: int = EXP
     hi = F.least(F.col(count_col), (F.col("_chunk") + 1) * chunk)
     copies = spread.withColumn("_copy", F.explode(F.sequence(lo, hi)))
     return copies.withColumn("is_test", F.col("_copy") <= F.col(test_col))
+
+
+def dominance_counts(df: DataFrame, key: str, x: str, y: str, partitions: int | None = None) -> DataFrame:
+    """For every row: how many rows have a greater ``x`` and a smaller ``y`` (``x`` unique).
+
+    A distributed merge-sort count.  Rows are ranked by ``x``; at level L the
+    ranks form blocks of 2^(L+1), and each row of a block's lower half counts the
+    rows of the upper half with smaller ``y`` - a running count over the block in
+    ``y`` order, done for all blocks at once by ``prefix_sums``.  Summed over the
+    log2(n) levels this counts every dominating row exactly once, and no pair of
+    rows is ever formed.  Returns (key, count) for every row.
+    """
+    cols = list(dict.fromkeys([key, x, y]))
+    ranked = prefix_sums(df.select(*cols).withColumn("_one", F.lit(1)), [x], "_one", partitions)
+    ranked = cut_lineage(ranked.select(key, y, F.col("_before").alias("_rank"), F.col("_total").alias("_n")))
+    total = ranked.select(F.max("_n")).first()[0] or 0
+    counts = ranked.select(key, F.lit(0).cast("long").alias("_count"))
+    level = 0
+    while (1 << level) < total:
+        staged = ranked.select(
+            key,
+            y,
+            "_rank",
+            F.shiftright(F.col("_rank"), level + 1).alias("_block"),
+            (F.shiftright(F.col("_rank"), level) % 2).alias("_upper"),
+        )
+        # At equal y, lower-half rows sort before upper-half rows, so only strictly smaller y counts.
+        run = prefix_sums(staged, ["_block", y, "_upper", "_rank"], "_upper", partitions)
+        starts = run.groupBy("_block").agg(F.min("_before").alias("_start"))
+        level_counts = (
+            run.where(F.col("_upper") == 0)
+            .join(starts, "_block")
+            .select(key, (F.col("_before") - F.col("_start")).alias("_count"))
+        )
+        counts = counts.unionByName(level_counts)
+        level += 1
+    return counts.groupBy(key).agg(F.sum("_count").alias("count"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainsilo.sources import output_root, read_table, replace_table
+from grainsilo.operators.ranking import dominance_counts
+from grainsilo.sources import cut_lineage, output_root, read_table, replace_table
 from grainsilo.sources.delivered import bad_lines, classify_lines, parsed_rows
 
 
@@ -32,3 +33,19 @@ def malformed_lines_by_file(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("kind") == "bad", 1)).alias("bad_lines"),
         F.max(F.length("line")).cast("int").alias("longest_line"),
     )
+
+
+def delivered_files(lines: DataFrame) -> DataFrame:
+    """One row per delivered file: file_name, delivered_at and its line count (header included)."""
+    return lines.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("lines"))
+
+
+def late_file_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Files that arrived after a file whose name sorts later, with how many such files overtook them."""
+    files = cut_lineage(delivered_files(read_table(spark, base_dir, "source_lines")))
+    overtaken = dominance_counts(files, "file_name", "file_name", "delivered_at")
+    return (
+        files.join(overtaken, "file_name")
+        .where(F.col("count") > 0)
+        .select("file_name", "delivered_at", "lines", F.col("count").alias("overtaken_by"))
+    )
