@@ -46,3 +46,26 @@ def dimension_text_mismatches(spark: SparkSession, base_dir: str, out_dir: str |
 def orphan_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ids used by the raw statistics that their dimension table does not list."""
     return quality.orphan_ids(observations(spark, base_dir), _dimensions(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_DIMENSIONS = [
+    ("commodity", "commodity_id", "commodity", "commodities"),
+    ("attribute", "attribute_id", "attribute", "attributes"),
+    ("unit", "unit_id", "unit", "units"),
+    ("geography", "geography_id", "geography", "geographies"),
+]
+DIMENSION_TEXT_MISMATCHES_SQL = " UNION ALL ".join(
+    f"""SELECT '{name}' AS dimension, CAST(o.{id_col} AS BIGINT) AS id, o.{text} AS observed,
+               d.{text} AS canonical, count(*) AS rows
+        FROM observations o LEFT JOIN {table} d ON o.{id_col} = d.{id_col}
+        WHERE o.{text} IS DISTINCT FROM d.{text} OR d.{text} IS NULL
+        GROUP BY ALL"""
+    for name, id_col, text, table in _DIMENSIONS
+)
+ORPHAN_IDS_SQL = " UNION ALL ".join(
+    f"""SELECT '{id_col}' AS id_column, CAST({id_col} AS BIGINT) AS id, count(*) AS rows FROM observations
+        WHERE {id_col} IS NOT NULL AND {id_col} NOT IN (SELECT {id_col} FROM {table}) GROUP BY ALL"""
+    for _name, id_col, _text, table in _DIMENSIONS
+)

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainsilo.operators import bands, features, metrics, models, ranking, selection
-from grainsilo.plans.analysis import production_demand_pivot_of
-from grainsilo.plans.cleaning import clean_table
+from grainsilo.plans.analysis import PIVOT_CTE_SQL, production_demand_pivot_of
+from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
 from grainsilo.schema import DEFAULT_AS_OF, DEFAULT_SEED
 from grainsilo.sources import cut_lineage, output_root, replace_table
 
@@ -196,3 +196,41 @@ def production_level_model(spark: SparkSession, base_dir: str, seed: int = DEFAU
 def production_level_evaluation(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Accuracy and support-weighted F1 of the band classifier on its held-out rows."""
     return production_level_run(clean_table(spark, base_dir), seed).scores
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_TRAINING_CTE_SQL = f"""{CLEAN_CTE_SQL},
+history AS (
+  SELECT year, commodity, amount FROM clean
+  WHERE commodity IN ('Oats', 'Corn', 'Barley', 'Sorghum') AND frequency = 'Annual'
+    AND geography = 'United States' AND contains(attribute, 'Price')
+    AND year IS NOT NULL AND commodity IS NOT NULL AND amount IS NOT NULL
+),
+codes AS (
+  SELECT commodity, CAST(row_number() OVER (ORDER BY commodity) - 1 AS INTEGER) AS commodity_index
+  FROM (SELECT DISTINCT commodity FROM history)
+),
+months AS (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13)),
+training AS (
+  SELECT h.year, m.month, h.commodity, c.commodity_index,
+         round(sin(2 * pi() * m.month / 12), 2) + 0.0 AS sin_month,
+         round(cos(2 * pi() * m.month / 12), 2) + 0.0 AS cos_month, h.amount
+  FROM history h JOIN codes c USING (commodity), months m
+)"""
+PRICE_TRAINING_SET_SQL = f"WITH {_TRAINING_CTE_SQL} SELECT * FROM training"
+FORECAST_GRID_SQL = f"""
+WITH {_TRAINING_CTE_SQL}
+SELECT 2026 AS year, m.month, c.commodity, c.commodity_index,
+       round(sin(2 * pi() * m.month / 12), 2) + 0.0 AS sin_month,
+       round(cos(2 * pi() * m.month / 12), 2) + 0.0 AS cos_month
+FROM codes c, months m
+"""
+DEMAND_TRAINING_SET_SQL = f"""
+WITH {PIVOT_CTE_SQL},
+idx AS (
+  SELECT commodity, CAST(row_number() OVER (ORDER BY n DESC, commodity) - 1 AS DOUBLE) AS commodity_index
+  FROM (SELECT commodity, count(*) AS n FROM paired GROUP BY 1)
+)
+SELECT year, commodity, production, demand, commodity_index FROM paired JOIN idx USING (commodity)
+"""

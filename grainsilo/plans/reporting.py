@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from grainsilo.functions.calendar import month_from_name
 from grainsilo.operators import bands, features, metrics, reports, selection
-from grainsilo.plans.analysis import production_demand_pivot_of, production_trends_of
-from grainsilo.plans.cleaning import clean_table
+from grainsilo.plans.analysis import (
+    EXACT_TRENDS_CTE_SQL,
+    PIVOT_CTE_SQL,
+    production_demand_pivot_of,
+    production_trends_of,
+)
+from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
 from grainsilo.schema import DEFAULT_AS_OF, MAIN_GRAINS, NATIONAL_GEOGRAPHY
 
 
@@ -163,3 +168,130 @@ def alphabetical_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def frequency_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct clean commodity texts with row counts and 0-based frequency rank (double)."""
     return features.frequency_index(clean_table(spark, base_dir), "commodity", "commodity_index", "rows")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MONTHS = "['Jan', 'Feb', 'Mar', 'Apr', 'May', 'Jun', 'Jul', 'Aug', 'Sep', 'Oct', 'Nov', 'Dec']"
+_MONTHLY_PRICES_CTE_SQL = f"""{CLEAN_CTE_SQL},
+monthly AS (
+  SELECT commodity, CAST(nullif(list_position({_MONTHS}, period), 0) AS INTEGER) AS month, amount FROM clean
+  WHERE commodity IN ('Oats', 'Corn', 'Barley', 'Sorghum') AND frequency = 'Monthly'
+    AND geography = 'United States' AND contains(attribute, 'Price') AND amount IS NOT NULL
+    AND nullif(list_position({_MONTHS}, period), 0) IS NOT NULL
+),
+forecast AS (
+  SELECT 2026 AS year, month, commodity, avg(amount) AS predicted_price FROM monthly GROUP BY commodity, month
+)"""
+STANDIN_PRICE_FORECAST_SQL = f"WITH {_MONTHLY_PRICES_CTE_SQL} SELECT * FROM forecast"
+OBSERVED_PRICE_SEASONALITY_SQL = f"""
+WITH {_MONTHLY_PRICES_CTE_SQL},
+per AS (
+  SELECT commodity, month, count(*) AS rows, avg(amount) AS avg_price, min(amount) AS min_price,
+         max(amount) AS max_price
+  FROM monthly GROUP BY 1, 2
+)
+SELECT *, avg_price - avg(avg_price) OVER (PARTITION BY commodity) AS deviation FROM per
+"""
+PRICE_TREND_SUMMARY_SQL = f"""
+WITH {_MONTHLY_PRICES_CTE_SQL}
+SELECT commodity, avg(predicted_price) AS avg_price, min(predicted_price) AS min_price,
+       max(predicted_price) AS max_price
+FROM forecast GROUP BY 1
+"""
+PRICE_SEASONALITY_SQL = f"""
+WITH {_MONTHLY_PRICES_CTE_SQL}
+SELECT commodity, month, predicted_price,
+       predicted_price - avg(predicted_price) OVER (PARTITION BY commodity) AS deviation,
+       max(predicted_price) OVER (PARTITION BY commodity) - min(predicted_price) OVER (PARTITION BY commodity) AS spread
+FROM forecast
+"""
+MONTHLY_AVERAGE_PRICE_SQL = f"""
+WITH {_MONTHLY_PRICES_CTE_SQL}
+SELECT month, commodity, avg(predicted_price) AS avg_price FROM forecast GROUP BY 1, 2
+"""
+_STANDIN_DEMAND_CTE_SQL = f"""{PIVOT_CTE_SQL},
+standin AS (SELECT *, avg(demand) OVER (PARTITION BY commodity) AS predicted_demand FROM paired)"""
+STANDIN_DEMAND_PREDICTIONS_SQL = f"WITH {_STANDIN_DEMAND_CTE_SQL} SELECT * FROM standin"
+PRODUCTION_VS_DEMAND_SQL = f"""
+WITH {_STANDIN_DEMAND_CTE_SQL}
+SELECT year, commodity, sum(production) AS production, sum(demand) AS demand FROM standin GROUP BY 1, 2
+"""
+STACKED_PREDICTED_DEMAND_SQL = f"""
+WITH {_STANDIN_DEMAND_CTE_SQL}
+SELECT year, commodity, predicted_demand,
+       sum(predicted_demand) OVER (PARTITION BY year ORDER BY commodity
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_total
+FROM standin
+"""
+ACTUAL_VS_PREDICTED_SQL = f"""
+WITH {_STANDIN_DEMAND_CTE_SQL}
+SELECT year, sum(production) AS production, sum(demand) AS demand, sum(predicted_demand) AS predicted_demand
+FROM standin GROUP BY 1
+"""
+REGRESSION_METRICS_STANDIN_SQL = f"""
+WITH {_STANDIN_DEMAND_CTE_SQL},
+m AS (
+  SELECT count(*) AS test_rows, avg((demand - predicted_demand) * (demand - predicted_demand)) AS mse,
+         100 * avg(abs(demand - predicted_demand) / greatest(abs(demand), 2.22e-16)) AS mape,
+         var_pop(demand) AS v
+  FROM standin
+)
+SELECT test_rows, mse, sqrt(mse) AS rmse, mape, CASE WHEN v > 0 THEN 1 - mse / v END AS r2 FROM m
+"""
+PRODUCTION_SHARE_SQL = f"""
+WITH {EXACT_TRENDS_CTE_SQL},
+per AS (SELECT year, commodity, sum(avg_production) AS production FROM trends GROUP BY 1, 2)
+SELECT year, commodity, production,
+       CASE WHEN sum(production) OVER (PARTITION BY year) <> 0
+            THEN production / sum(production) OVER (PARTITION BY year) END AS share
+FROM per
+"""
+AVERAGE_PRODUCTION_TREND_SQL = f"""
+WITH {EXACT_TRENDS_CTE_SQL}
+SELECT commodity, year, avg(avg_production) AS avg_production FROM trends GROUP BY 1, 2
+"""
+BAND_FREQUENCY_SQL = f"""
+WITH {EXACT_TRENDS_CTE_SQL}
+SELECT commodity, avg(avg_production) AS avg_production, sum(high_count) AS high_count,
+       sum(low_count) AS low_count
+FROM trends GROUP BY 1
+"""
+CLASSIFICATION_METRICS_STANDIN_SQL = f"""
+WITH {EXACT_TRENDS_CTE_SQL},
+counts AS (SELECT commodity_group, band, count(*) AS n FROM banded GROUP BY 1, 2),
+common AS (SELECT commodity_group, arg_min(band, (-n, band)) AS predicted FROM counts GROUP BY 1),
+scored AS (SELECT b.band, c.predicted FROM banded b JOIN common c USING (commodity_group)),
+classes AS (SELECT band AS c FROM scored UNION SELECT predicted FROM scored),
+per AS (
+  SELECT c, (SELECT count(*) FROM scored WHERE band = c) AS support,
+         (SELECT count(*) FROM scored WHERE predicted = c) AS predicted,
+         (SELECT count(*) FROM scored WHERE band = c AND predicted = c) AS tp
+  FROM classes
+)
+SELECT (SELECT count(*) FROM scored) AS test_rows,
+       (SELECT avg(CASE WHEN band = predicted THEN 1.0 ELSE 0.0 END) FROM scored) AS accuracy,
+       sum(support * CASE WHEN support + predicted > 0 THEN 2.0 * tp / (support + predicted) ELSE 0 END)
+         / (SELECT count(*) FROM scored) AS weighted_f1
+FROM per
+"""
+CYCLICAL_MONTH_ENCODING_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+m AS (
+  SELECT DISTINCT period, CAST(nullif(list_position({_MONTHS}, period), 0) AS INTEGER) AS month FROM clean
+  WHERE frequency = 'Monthly' AND nullif(list_position({_MONTHS}, period), 0) IS NOT NULL
+)
+SELECT period, month, round(sin(2 * pi() * month / 12), 2) + 0.0 AS sin_month,
+       round(cos(2 * pi() * month / 12), 2) + 0.0 AS cos_month
+FROM m
+"""
+ALPHABETICAL_CODES_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT commodity, CAST(row_number() OVER (ORDER BY commodity) - 1 AS INTEGER) AS code
+FROM (SELECT DISTINCT commodity FROM clean WHERE commodity IS NOT NULL)
+"""
+FREQUENCY_INDEX_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT commodity, rows, CAST(row_number() OVER (ORDER BY rows DESC, commodity) - 1 AS DOUBLE) AS commodity_index
+FROM (SELECT commodity, count(*) AS rows FROM clean WHERE commodity IS NOT NULL GROUP BY 1)
+"""

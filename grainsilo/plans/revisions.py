@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainsilo.operators import aggregates, latest
 from grainsilo.operators.selection import attribute_category
-from grainsilo.plans.cleaning import clean_table
+from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
 from grainsilo.schema import (
     ANNUAL_FREQUENCY_ID,
     MAIN_GRAINS,
@@ -89,3 +89,50 @@ def world_total_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return wide.dropna(subset=["world", "us", "rest"]).withColumn(
         "gap", F.col("world") - (F.col("us") + F.col("rest"))
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_KEY = "geography_id, commodity_id, attribute_id, unit_id, year, frequency_id, period_id"
+LATEST_CTE_SQL = f"""{CLEAN_CTE_SQL},
+latest AS (
+  SELECT {_KEY},
+         arg_max_null(amount, (released_at, amount IS NOT NULL, amount)) AS amount,
+         max(released_at) AS released_at, count(*) AS versions
+  FROM clean GROUP BY ALL
+)"""
+UPSERT_LATEST_STATISTICS_SQL = f"WITH {LATEST_CTE_SQL} SELECT * FROM latest"
+REVISION_HISTORY_SQL = f"""
+WITH {CLEAN_CTE_SQL}
+SELECT {_KEY}, count(*) AS versions, min(released_at) AS first_released_at, max(released_at) AS last_released_at,
+       arg_min_null(amount, (released_at, amount IS NULL, -amount)) AS first_amount,
+       arg_max_null(amount, (released_at, amount IS NOT NULL, amount)) AS last_amount
+FROM clean GROUP BY ALL HAVING count(*) >= 2
+"""
+WORLD_TOTAL_CONSISTENCY_SQL = f"""
+WITH {LATEST_CTE_SQL},
+w AS (
+  SELECT commodity_id, attribute_id, unit_id, year, frequency_id, period_id,
+         max(amount) FILTER (WHERE geography_id = 1) AS world,
+         max(amount) FILTER (WHERE geography_id = 2) AS us,
+         max(amount) FILTER (WHERE geography_id = 3) AS rest
+  FROM latest WHERE amount IS NOT NULL AND geography_id IN (1, 2, 3) GROUP BY ALL
+)
+SELECT *, world - (us + rest) AS gap FROM w WHERE world IS NOT NULL AND us IS NOT NULL AND rest IS NOT NULL
+"""
+NATIONAL_BALANCE_LATEST_SQL = f"""
+WITH {LATEST_CTE_SQL},
+labelled AS (
+  SELECT l.year, c.commodity, l.unit_id, l.amount,
+         CASE WHEN contains(a.attribute, 'Production') THEN 'Production'
+              WHEN regexp_matches(a.attribute, 'Use|Utilization|Export|Feed|Residual|Food|Seed|Industrial') THEN 'Demand'
+         END AS category
+  FROM latest l JOIN commodities c USING (commodity_id) JOIN attributes a USING (attribute_id)
+  WHERE l.geography_id = 2 AND l.frequency_id = 1 AND l.amount IS NOT NULL
+    AND c.commodity IN ('Oats', 'Corn', 'Barley', 'Sorghum')
+)
+SELECT year, commodity, unit_id,
+       sum(amount) FILTER (WHERE category = 'Production') AS production,
+       sum(amount) FILTER (WHERE category = 'Demand') AS demand
+FROM labelled GROUP BY 1, 2, 3 HAVING production IS NOT NULL AND demand IS NOT NULL
+"""

@@ -1,17 +1,15 @@
 """Streaming jobs over the statistics folder, run to the end of the available input.
 
-Outputs go under the session's output root and progress under the session's
-checkpoint folder; rerunning a job resumes from its checkpoint, so the tables
-only change when new input has arrived.
+Outputs and stream progress go under the session's output root; rerunning a
+job resumes from its checkpoint, so the tables only change when new input has
+arrived.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
-from grainsilo.sources import checkpoint_root, output_root
+from grainsilo.sources import output_root
 from grainsilo.sources.tables import table_path
 from grainsilo.streaming import jobs
 
@@ -20,8 +18,8 @@ STATE_LAYOUT = "v1"
 
 
 def _checkpoint(spark: SparkSession, base_dir: str, name: str) -> str:
-    digest = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:10]
-    return f"{checkpoint_root(spark)}/grainsilo-streams/{digest}/{name}-{STATE_LAYOUT}"
+    """Stream progress lives beside the tables it feeds, so the two are kept or dropped together."""
+    return f"{output_root(spark, base_dir)}/_stream_checkpoints/{name}-{STATE_LAYOUT}"
 
 
 def stream_latest_statistics(spark: SparkSession, base_dir: str) -> DataFrame:

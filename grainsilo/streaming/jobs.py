@@ -22,7 +22,7 @@ from grainsilo.operators.selection import production_series
 from grainsilo.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, STATISTIC_KEY
 from grainsilo.sources.delivered import bad_lines, classify_lines, parsed_rows
 from grainsilo.sources.sinks import replace_table
-from grainsilo.streaming.tables import read_keyed_table, upsert_by_key, write_batch_partition
+from grainsilo.streaming.tables import path_exists, read_keyed_table, upsert_by_key, write_batch_partition
 
 SOURCE_LINE_SCHEMA = T.StructType(
     [
@@ -61,6 +61,13 @@ def run_stream(df: DataFrame, sink, checkpoint: str, output_mode: str = "append"
         raise RuntimeError(str(query.exception()))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, keyed: bool = False) -> DataFrame:
+    """The table at ``path``, or an empty one of ``schema`` when no batch has written it yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return read_keyed_table(spark, path) if keyed else spark.read.parquet(path).drop("batch_id")
+
+
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Per-row cleaning of streamed statistics; a row equal (after trimming) to one already
     seen is dropped by streaming de-duplication on a digest of the whole trimmed row."""
@@ -102,7 +109,7 @@ def stream_latest_statistics(
         upsert_by_key(batch, out_path, STATISTIC_KEY)
 
     run_stream(updates, sink, checkpoint, "update")
-    return read_keyed_table(spark, out_path)
+    return read_or_empty(spark, out_path, updates.schema, keyed=True)
 
 
 # ---------------------------------------------------------------- release volume
@@ -121,7 +128,7 @@ def stream_release_volume(
         upsert_by_key(batch, out_path, ["release_month", "commodity_id"], buckets=16)
 
     run_stream(counts, sink, checkpoint, "update")
-    return read_keyed_table(spark, out_path)
+    return read_or_empty(spark, out_path, counts.schema, keyed=True)
 
 
 # ---------------------------------------------------------------- production trends
@@ -150,6 +157,8 @@ def stream_production_trends(
         replace_table(band_summary(production_bands(stored, rel_err)), trends_path)
 
     run_stream(rows, sink, checkpoint, "append")
+    if not path_exists(spark, trends_path):
+        replace_table(band_summary(production_bands(spark.createDataFrame([], rows.schema), rel_err)), trends_path)
     return spark.read.parquet(trends_path)
 
 
@@ -177,4 +186,4 @@ def stream_ingest_files(
             classified.unpersist()
 
     run_stream(lines, sink, checkpoint, "append")
-    return spark.read.parquet(rows_path).drop("batch_id")
+    return read_or_empty(spark, rows_path, parsed_rows(classify_lines(lines), ["delivered_at"]).schema)

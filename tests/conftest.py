@@ -6,12 +6,13 @@ the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+from decimal import Decimal
 
 import duckdb
-import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
 
@@ -60,57 +61,68 @@ def odd() -> str:
     return data_dir("odd")
 
 
-def duck(base_dir: str, sql: str) -> pd.DataFrame:
+class Result:
+    """Rows and column names of a DuckDB query."""
+
+    def __init__(self, columns: list[str], rows: list[tuple]):
+        self.columns = columns
+        self.rows = rows
+
+
+def duck(base_dir: str, sql: str) -> Result:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con.execute(sql).fetchdf()
+    cur = con.execute(sql)
+    columns = [d[0] for d in cur.description]
+    return Result(columns, cur.fetchall())
 
 
 def _norm(v):
-    if v is None or v is pd.NA or v is pd.NaT:
+    if v is None:
         return None
+    if isinstance(v, bool):
+        return v
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v + 0.0
-    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
-        return _norm(v.item())
-    if isinstance(v, pd.Timestamp):
+        return None if math.isnan(v) else v + 0.0
+    if isinstance(v, Decimal):
+        return float(v)
+    if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v.isoformat()
-    if hasattr(v, "isoformat"):
+    if isinstance(v, dt.date):
         return v.isoformat()
     return v
 
 
-def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return [tuple(_norm(x) for x in rec) for rec in pdf[columns].itertuples(index=False, name=None)]
-
-
 def _sort_key(row: tuple):
     return tuple(
-        (0, float(f"{x:.4g}")) if isinstance(x, float) else (1, "") if x is None else (2, str(x)) for x in row
+        (1, "") if x is None else (0, float(x)) if isinstance(x, (int, float)) and not isinstance(x, bool)
+        else (2, str(x))
+        for x in row
     )
 
 
 def _close(a, b) -> bool:
-    if isinstance(a, float) and isinstance(b, (float, int)) or isinstance(b, float) and isinstance(a, (float, int)):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
         return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame, columns: list[str] | None = None):
-    """Compare a Spark result with a pandas result as multisets of rows; doubles match to 1e-9."""
-    got = spark_df.toPandas()
-    cols = columns or list(got.columns)
-    assert set(cols) <= set(expected.columns), f"columns {cols} vs {list(expected.columns)}"
-    a = sorted(rows_of(got, cols), key=_sort_key)
-    b = sorted(rows_of(expected, cols), key=_sort_key)
+def assert_same_rows(spark_df, expected: Result, columns: list[str] | None = None):
+    """Compare a Spark result with a DuckDB result as multisets of rows; doubles match to 1e-9."""
+    cols = columns or spark_df.columns
+    assert set(cols) <= set(expected.columns), f"columns {cols} vs {expected.columns}"
+    got = [tuple(_norm(x) for x in r) for r in spark_df.select(*cols).collect()]
+    idx = [expected.columns.index(c) for c in cols]
+    want = [tuple(_norm(r[i]) for i in idx) for r in expected.rows]
+    a, b = sorted(got, key=_sort_key), sorted(want, key=_sort_key)
     assert len(a) == len(b), f"{len(a)} rows, expected {len(b)}"
     bad = [(x, y) for x, y in zip(a, b) if not all(_close(p, q) for p, q in zip(x, y))]
     assert not bad, f"{len(bad)} rows differ, e.g. {bad[:3]}"

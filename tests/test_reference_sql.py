@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from grainsilo.plans import analysis, cleaning
+from grainsilo.plans import analysis, cleaning, hierarchy, modeling, reporting, revisions
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -30,6 +30,32 @@ CASES = [
     (analysis.production_demand_pivot, analysis.PRODUCTION_DEMAND_PIVOT_SQL),
     (analysis.scoped_balance_pivot, analysis.SCOPED_BALANCE_PIVOT_SQL),
     (analysis.production_trends_exact_cuts, analysis.PRODUCTION_TRENDS_EXACT_CUTS_SQL),
+    (modeling.price_training_set, modeling.PRICE_TRAINING_SET_SQL),
+    (modeling.forecast_grid, modeling.FORECAST_GRID_SQL),
+    (modeling.demand_training_set, modeling.DEMAND_TRAINING_SET_SQL),
+    (reporting.standin_price_forecast, reporting.STANDIN_PRICE_FORECAST_SQL),
+    (reporting.observed_price_seasonality, reporting.OBSERVED_PRICE_SEASONALITY_SQL),
+    (reporting.price_trend_summary, reporting.PRICE_TREND_SUMMARY_SQL),
+    (reporting.price_seasonality, reporting.PRICE_SEASONALITY_SQL),
+    (reporting.monthly_average_price, reporting.MONTHLY_AVERAGE_PRICE_SQL),
+    (reporting.standin_demand_predictions, reporting.STANDIN_DEMAND_PREDICTIONS_SQL),
+    (reporting.production_vs_demand, reporting.PRODUCTION_VS_DEMAND_SQL),
+    (reporting.stacked_predicted_demand, reporting.STACKED_PREDICTED_DEMAND_SQL),
+    (reporting.actual_vs_predicted, reporting.ACTUAL_VS_PREDICTED_SQL),
+    (reporting.regression_metrics_standin, reporting.REGRESSION_METRICS_STANDIN_SQL),
+    (reporting.classification_metrics_standin, reporting.CLASSIFICATION_METRICS_STANDIN_SQL),
+    (reporting.production_share, reporting.PRODUCTION_SHARE_SQL),
+    (reporting.average_production_trend, reporting.AVERAGE_PRODUCTION_TREND_SQL),
+    (reporting.band_frequency, reporting.BAND_FREQUENCY_SQL),
+    (reporting.cyclical_month_encoding, reporting.CYCLICAL_MONTH_ENCODING_SQL),
+    (reporting.alphabetical_codes, reporting.ALPHABETICAL_CODES_SQL),
+    (reporting.frequency_index, reporting.FREQUENCY_INDEX_SQL),
+    (revisions.upsert_latest_statistics, revisions.UPSERT_LATEST_STATISTICS_SQL),
+    (revisions.revision_history, revisions.REVISION_HISTORY_SQL),
+    (revisions.world_total_consistency, revisions.WORLD_TOTAL_CONSISTENCY_SQL),
+    (revisions.national_balance_latest, revisions.NATIONAL_BALANCE_LATEST_SQL),
+    (hierarchy.dimension_text_mismatches, hierarchy.DIMENSION_TEXT_MISMATCHES_SQL),
+    (hierarchy.orphan_ids, hierarchy.ORPHAN_IDS_SQL),
 ]
 
 
