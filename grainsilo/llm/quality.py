@@ -87,7 +87,17 @@ class QualityModel:
         return run(text)
 
 
-def fit(labelled: DataFrame, text_col: str, label_col: str, shrinkage: float = 0.05) -> QualityModel:
+def text_statistics(text: Column | str) -> Column:
+    """The statistics of a text column as an array."""
+
+    @F.arrow_udf("array<double>")
+    def run(column: pa.Array) -> pa.Array:
+        return pa.array(_statistics(column).tolist(), pa.list_(pa.float64()))
+
+    return run(text)
+
+
+def fit(labelled: DataFrame, statistics_col: str, label_col: str, shrinkage: float = 0.05) -> QualityModel:
     """Fit on all rows with label 0 or 1; only sums of fixed size reach the driver.
 
     ``shrinkage`` is the weight of the pooled variances in each class's covariance.
@@ -96,13 +106,13 @@ def fit(labelled: DataFrame, text_col: str, label_col: str, shrinkage: float = 0
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, 1 + WIDTH + WIDTH * WIDTH))
         for batch in batches:
-            x, y = _statistics(batch.column(0)), batch.column(1).to_numpy(zero_copy_only=False)
+            x, y = np.array(batch.column(0).to_pylist()).reshape(-1, WIDTH), batch.column(1).to_numpy(zero_copy_only=False)
             for c in (0, 1):
                 own = x[y == c]
                 total[c] += np.concatenate([[len(own)], own.sum(axis=0), (own.T @ own).ravel()])
         yield pa.RecordBatch.from_arrays([pa.array([0, 1], pa.int32()), pa.array(total.tolist(), pa.list_(pa.float64()))], ["label", "sums"])
 
-    rows = labelled.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).cast("string"), F.col(label_col).cast("int"))
+    rows = labelled.where(F.col(label_col).isin(0, 1)).select(statistics_col, F.col(label_col).cast("int"))
     parts = rows.mapInArrow(sums, "label int, sums array<double>").select("label", F.posexplode("sums"))
     total = np.zeros((2, 1 + WIDTH + WIDTH * WIDTH))
     for r in parts.groupBy("label", "pos").agg(F.sum("col").alias("s")).collect():
@@ -125,7 +135,8 @@ def held_out(id_col: str = "doc_id") -> Column:
 def fit_documents(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit on the labelled documents outside the held-out quarter.  Rows without text, id or label are allowed."""
     known = labels.where(~held_out()).select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label"))
-    return fit(docs.select("doc_id", "text").join(known, F.col("doc_id") == F.col("_id")), "text", "_label")
+    measured = docs.select("doc_id", text_statistics("text").alias("_statistics"))
+    return fit(measured.join(known, F.col("doc_id") == F.col("_id")), "_statistics", "_label")
 
 
 def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
