@@ -12,6 +12,7 @@ the end is cut into sequences whose lengths are powers of two, which need no pad
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
@@ -19,6 +20,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,15 +35,32 @@ OWN_QUEUES = 255
 BATCH = 500
 
 
+# How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
+_UNPRINTED = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174)]
+_BYTES = {chr(256 + i): chr(b) for i, b in enumerate(_UNPRINTED)}
+# The parts of words that such vocabularies encode one by one.
+_UNITS = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_LATIN = "\u0250"
+
+
 @lru_cache(maxsize=2)
 def word_encoder(path: str) -> WordEncoder:
-    """Encoder for a tokenizer file with byte-level word splitting; ids are little-endian unsigned 32-bit numbers."""
+    """Encoder for a tokenizer file with byte-level word splitting; ids are unsigned 32-bit numbers.
+
+    Such a vocabulary numbers its entries in the order of their merges, so a faster encoder gives the same ids.  It
+    takes words of ASCII or Latin letters; the tokenizer itself takes all others and those with control strings.
+    """
     tokenizer = Tokenizer.from_file(path)
+    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+    ranks = {"".join(_BYTES.get(c, c) for c in t).encode("latin-1"): i for t, i in tokenizer.get_vocab(with_added_tokens=False).items() if t not in special}
+    quick = tiktoken.Encoding("words", pat_str=_UNITS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(strings: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+    def encode(string: str) -> bytes:
+        if (string.isascii() or string[1:].isalpha() and max(string) < _LATIN) and not any(s in string for s in special):
+            return array("I", quick.encode_ordinary(string)).tobytes()
+        return array("I", tokenizer.encode(string, add_special_tokens=False).ids).tobytes()
 
-    return WordEncoder(encode)
+    return WordEncoder(encode, marks=".,;:!?")
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
@@ -52,11 +71,11 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunk, served = TaskContext.get().partitionId(), {}
+        encoder, chunk, served = word_encoder(tokenizer_path), TaskContext.get().partitionId(), {}
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(start, BATCH)
-                ids = [x + end for x in word_encoder(tokenizer_path)(texts(batch.column(1)))]
+                ids = [encoder.text_ids(t) + end for t in texts(batch.column(1))]
                 sources = texts(batch.column(2))
                 before = []
                 for source, x in zip(sources, ids):

@@ -8,37 +8,38 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import lru_cache
 
 # A text is cut before each space that a visible character follows.
 _CUT = re.compile(r"(?= \S)")
-LARGEST_CACHE = 64 << 20
-
-
-class WordEncoder:
-    """``encode`` turns strings into the bytes of their ids; calling the encoder does so for long texts, faster."""
-
-    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
-        self.encode = encode
-        self.known: dict[str, bytes | None] = {}
-        self.size = 0
-
-    def _learn(self, words: set[str]) -> None:
-        """Words are known without the space before them; those that no cut precedes map to None."""
-        new = list(words - self.known.keys())
-        self.known.update(zip(new, self.encode([" " + w for w in new])))
-        self.known.update((w, None) for w in new if not w or w[0].isspace())
-        self.size += sum(map(len, new)) * 6
-
-    def __call__(self, texts: list[str]) -> list[bytes]:
-        if self.size > LARGEST_CACHE:
-            self.known, self.size = {}, 0
-        parts = [t.split(" ") for t in texts]
-        heads = [p[0] for p in parts]
-        tails = [p[1:] for p in parts]
-        self._learn(set().union(*tails))
-        for i, tail in enumerate(tails):
-            if any(self.known[w] is None for w in tail):
-                heads[i], *cut = _CUT.split(texts[i])
-                tails[i] = [w[1:] for w in cut]
-                self._learn(set(tails[i]))
-        return [head + b"".join([self.known[w] for w in tail]) for head, tail in zip(self.encode(heads), tails)]
+LARGEST_CACHE = 1_500_000
+
+
+class WordEncoder(dict):
+    """``encode`` turns a string into the bytes of its ids; ``text_ids`` does the same for long texts, faster.
+
+    The words known so far are kept without the space before them.  ``marks`` are characters that, at the end
+    of a word of letters, never share a token with it.
+    """
+
+    def __init__(self, encode: Callable[[str], bytes], marks: str = ""):
+        super().__init__()
+        self.encode, self.marks, self.encode_marks = encode, marks, lru_cache(1000)(encode)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise ValueError("no cut precedes this part of the text")
+        stem = word.rstrip(self.marks) if self.marks else word
+        ids = self[stem] + self.encode_marks(word[len(stem):]) if stem != word and stem.isalpha() else self.encode(" " + word)
+        self[word] = ids
+        return ids
+
+    def text_ids(self, text: str) -> bytes:
+        if len(self) > LARGEST_CACHE:
+            self.clear()
+        head, *words = text.split(" ")
+        try:
+            return self.encode(head) + b"".join(map(self.__getitem__, words))
+        except ValueError:
+            head, *words = _CUT.split(text)
+            return self.encode(head) + b"".join([self[w[1:]] for w in words])
