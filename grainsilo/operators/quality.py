@@ -100,8 +100,11 @@ def duplicate_row_report(raw: DataFrame, group: str = "commodity_id") -> DataFra
 
 
 def grouped_quantiles(clean: DataFrame, keys: list[str], rel_err: float = 0.01) -> DataFrame:
-    """Per group with a non-null amount: n, median and p90 from a mergeable sketch."""
-    accuracy = max(1, int(round(1.0 / rel_err)))
+    """Per group with a non-null amount: n, median and p90 from a mergeable sketch.
+
+    The sketch is ten times as fine as asked, since merging adds to its error.
+    """
+    accuracy = max(1, int(round(10.0 / rel_err)))
     return (
         clean.where(F.col("amount").isNotNull())
         .groupBy(*keys)

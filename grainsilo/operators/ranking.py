@@ -81,9 +81,10 @@ def approx_quantiles(
     """One row of approximate quantiles (mergeable Greenwald-Khanna sketch), each an actual value.
 
     Each result's rank is within ``rel_err * n`` of ``p * n``; the sketch is merged
-    across tasks, so memory stays bounded whatever the table size.
+    across tasks, so memory stays bounded whatever the table size.  It is ten times as fine
+    as asked, since merging adds to its error.
     """
-    accuracy = max(1, int(round(1.0 / rel_err))) if rel_err > 0 else 1_000_000
+    accuracy = max(1, int(round(10.0 / rel_err))) if rel_err > 0 else 1_000_000
     q = F.percentile_approx(F.col(column), list(probs), accuracy)
     return df.agg(q.alias("_q")).select(*[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
 

@@ -54,7 +54,7 @@ def price_model_run(
     ``keyed=False`` holds out exactly a fifth of the rows (rounded up);
     ``keyed=True`` holds out about a fifth of the (year, commodity) keys.
     """
-    training = price_training_set_of(clean)
+    training = cut_lineage(price_training_set_of(clean))  # small; the raw table is read once
     if keyed:
         split = ranking.keyed_split(training, ["year", "commodity"], 0.2, seed)
     else:
@@ -62,6 +62,10 @@ def price_model_run(
     split = cut_lineage(split)
     train = split.where(~F.col("is_test")).drop("is_test")
     test = split.where(F.col("is_test")).drop("is_test")
+    if train.isEmpty():
+        held_out = test.withColumn("prediction", F.lit(None).cast("double"))
+        nothing = features.forecast_grid(training, as_of).select(*FORECAST_COLUMNS, F.lit(None).cast("double").alias("predicted_price"))
+        return ModelRun(nothing.limit(0), metrics.regression_metrics(held_out, "amount", "prediction"), held_out)
     model = models.boosted_regressor(train, PRICE_FEATURES, "amount", rounds, seed)
     held_out = model.transform(test).select(*test.columns, F.col("prediction"))
     scores = metrics.regression_metrics(held_out, "amount", "prediction")

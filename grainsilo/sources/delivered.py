@@ -17,15 +17,12 @@ from pyspark.sql import types as T
 from grainsilo.functions.text import parse_decimal, parse_whole
 from grainsilo.schema import DELIVERED_SCHEMA
 
-# A quoted field that fills a whole field: opening quote at the field start,
-# doubled quotes inside, closing quote at the field end.
-QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*"(?=,|$)'
 FIELD_COUNT = len(DELIVERED_SCHEMA.fields)
 LINE_COLUMNS = ["file_name", "line_no", "line"]
 
-# All 18 fields as text; quotes are removed and doubled quotes undone by the CSV reader.
-_TEXT_SCHEMA = ", ".join(f"`{f.name}` STRING" for f in DELIVERED_SCHEMA.fields)
-_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+# All 18 fields as text, and the line itself where it has another number of fields.
+_TEXT_SCHEMA = ", ".join(f"`{f.name}` STRING" for f in DELIVERED_SCHEMA.fields) + ", `_malformed` STRING"
+_CSV_OPTIONS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_malformed"}
 
 
 def _typed(raw: Column, data_type: T.DataType) -> Column:
@@ -42,18 +39,11 @@ def _typed(raw: Column, data_type: T.DataType) -> Column:
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add ``kind`` ('header', 'good' or 'bad'), ``reason`` for bad lines and the typed fields.
 
-    Every step is linear in the line length: quoted fields are removed with one
-    regular expression, the commas left are the field separators, and only lines
-    with exactly 18 fields go through the CSV reader.
+    The CSV reader splits each line, takes quotes away and reports lines that do not have 18 fields; it
+    takes fields of any length.
     """
     line = F.col("line")
-    unquoted = F.regexp_replace(line, QUOTED_FIELD, "$1")
-    staged = lines.withColumn(
-        "_n", F.length(unquoted) - F.length(F.regexp_replace(unquoted, ",", "")) + F.lit(1)
-    ).withColumn("_ok_quotes", ~unquoted.contains('"'))
-    shaped = (F.col("line_no") != 1) & F.col("_ok_quotes") & (F.col("_n") == FIELD_COUNT)
-    parsed = F.when(shaped, F.from_csv(line, _TEXT_SCHEMA, _CSV_OPTIONS))
-    staged = staged.withColumn("_fields", parsed)
+    staged = lines.withColumn("_fields", F.when(F.col("line_no") != 1, F.from_csv(line, _TEXT_SCHEMA, _CSV_OPTIONS)))
     typed = [_typed(F.col("_fields").getField(f.name), f.dataType).alias(f.name) for f in DELIVERED_SCHEMA.fields]
     staged = staged.select("*", *typed)
     numbers_ok = F.lit(True)
@@ -63,12 +53,11 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line_no") == 1, F.lit(None))
         .when(F.trim(line) == "", F.lit("blank line"))
-        .when(~F.col("_ok_quotes"), F.lit("malformed quoting"))
-        .when(F.col("_n") != FIELD_COUNT, F.concat(F.lit(f"expected {FIELD_COUNT} fields, found "), F.col("_n")))
+        .when(F.col("_fields._malformed").isNotNull(), F.lit(f"not {FIELD_COUNT} fields"))
         .when(~numbers_ok, F.lit("id or year is not a whole number"))
     )
     kind = F.when(F.col("line_no") == 1, F.lit("header")).when(reason.isNull(), F.lit("good")).otherwise(F.lit("bad"))
-    return staged.withColumn("reason", reason).withColumn("kind", kind).drop("_n", "_ok_quotes", "_fields")
+    return staged.withColumn("reason", reason).withColumn("kind", kind).drop("_fields")
 
 
 def parsed_rows(classified: DataFrame, extra: list[str] | None = None) -> DataFrame:

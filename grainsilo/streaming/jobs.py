@@ -22,7 +22,7 @@ from grainsilo.operators.selection import production_series
 from grainsilo.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, STATISTIC_KEY
 from grainsilo.sources.delivered import bad_lines, classify_lines, parsed_rows
 from grainsilo.sources.sinks import replace_table
-from grainsilo.streaming.tables import path_exists, read_keyed_table, upsert_by_key, write_batch_partition
+from grainsilo.streaming.tables import is_folder, path_exists, read_keyed_table, upsert_by_key, write_batch_partition
 
 SOURCE_LINE_SCHEMA = T.StructType(
     [
@@ -41,7 +41,7 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if path.endswith(".parquet"):
+    if not is_folder(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
@@ -65,14 +65,17 @@ def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, keyed: b
     """The table at ``path``, or an empty one of ``schema`` when no batch has written it yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return read_keyed_table(spark, path) if keyed else spark.read.parquet(path).drop("batch_id")
+    if keyed:
+        return read_keyed_table(spark, path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def clean_stream(raw: DataFrame) -> DataFrame:
     """Per-row cleaning of streamed statistics; a row equal (after trimming) to one already
     seen is dropped by streaming de-duplication on a digest of the whole trimmed row."""
     trimmed = drop_rows_with_nulls(trim_strings(raw.select(*OBSERVATION_COLUMNS)))
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in OBSERVATION_COLUMNS])), 256)
+    exact = [F.unix_micros(c).alias(c) if c == "released_at" else F.col(c) for c in OBSERVATION_COLUMNS]
+    digest = F.sha2(F.to_json(F.struct(*exact)), 256)
     unique = trimmed.withColumn("_row", digest).dropDuplicates(["_row"]).drop("_row")
     return cast_amount_and_year(unique)
 
@@ -153,7 +156,7 @@ def stream_production_trends(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch_partition(batch, rows_path, batch_id)
-        stored = spark.read.parquet(rows_path).drop("batch_id")
+        stored = read_or_empty(spark, rows_path, rows.schema)
         replace_table(band_summary(production_bands(stored, rel_err)), trends_path)
 
     run_stream(rows, sink, checkpoint, "append")

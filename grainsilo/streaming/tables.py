@@ -20,13 +20,21 @@ from grainsilo.sources.sinks import cut_lineage
 BUCKET_COLUMN = "_bucket"
 
 
+def _located(spark: SparkSession, path: str):
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hadoop_path = _located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hadoop_path = _located(spark, path)
+    return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def key_bucket(key: list[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).cast("int")
 

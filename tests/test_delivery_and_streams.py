@@ -123,3 +123,38 @@ def test_stream_trends_and_volume(spark, small):
     volume = jobs.stream_release_volume(spark, watched, os.path.join(scratch, "vol"), os.path.join(scratch, "c2"), max_files=1)
     raw = spark.read.parquet(f"{small}/observations.parquet")
     assert volume.agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def test_long_and_inner_quotes_parse(spark):
+    line = '1,Coarse grains,1,Corn,2,{},1,Corn,1,Production,2,x,2020,1,Annual,17,Year,1'
+    # Made-up fields: very long, full of doubled quotes, and with a quote inside an unwrapped field.
+    fields = ['"' + "long, " * 20_000 + '"', '"' + '""' * 10_000 + '"', '5" pipe']
+    rows = [(i, "f.csv", i + 2, dt.datetime(2020, 1, 1), line.format(f)) for i, f in enumerate(fields)]
+    df = spark.createDataFrame(rows, "line_id long, file_name string, line_no long, delivered_at timestamp, line string")
+    parsed = {r.line_no: r.geography for r in parsed_rows(classify_lines(df)).collect()}
+    assert parsed == {2: "long, " * 20_000, 3: '"' * 10_000, 4: '5" pipe'}
+
+
+def test_streams_read_tables_stored_as_folders(spark, small):
+    scratch = tempfile.mkdtemp(prefix="run-stream-")
+    folder = os.path.join(scratch, "observations.parquet")
+    raw = spark.read.parquet(f"{small}/observations.parquet")
+    raw.repartition(3).write.parquet(folder)
+    for i, path in enumerate((folder, f"{small}/observations.parquet")):
+        volume = jobs.stream_release_volume(spark, path, f"{scratch}/volume{i}", f"{scratch}/c{i}")
+        assert volume.agg(F.sum("rows")).first()[0] == raw.count()
+
+
+def test_stream_keeps_rows_a_microsecond_apart(spark, small):
+    scratch = tempfile.mkdtemp(prefix="run-stream-")
+    clean = clean_table(spark, small)
+    row = spark.createDataFrame([clean.first()], clean.schema).withColumn("amount", F.lit("1"))
+    later = row.withColumn("released_at", F.timestamp_micros(F.unix_micros("released_at") + 1))
+    row.union(later).write.parquet(f"{scratch}/rows")
+    assert jobs.stream_latest_statistics(spark, f"{scratch}/rows", f"{scratch}/out", f"{scratch}/c").first().versions == 2
+
+
+def test_trends_stream_starts_without_production_rows(spark, small):
+    scratch = tempfile.mkdtemp(prefix="run-stream-")
+    spark.read.parquet(f"{small}/observations.parquet").where("attribute_id < 0").write.parquet(f"{scratch}/rows")
+    assert jobs.stream_production_trends(spark, f"{scratch}/rows", f"{scratch}/kept", f"{scratch}/trends", f"{scratch}/c").count() == 0
