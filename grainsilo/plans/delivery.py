@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainsilo.operators.ranking import dominance_counts
+from grainsilo.plans.cleaning import clean_table
+from grainsilo.schema import STATISTIC_KEY
 from grainsilo.sources import cut_lineage, output_root, read_table, replace_table
 from grainsilo.sources.delivered import bad_lines, classify_lines, parsed_rows
 
@@ -49,3 +51,31 @@ def late_file_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
         .where(F.col("count") > 0)
         .select("file_name", "delivered_at", "lines", F.col("count").alias("overtaken_by"))
     )
+
+
+def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered file: how many of its statistics the published table holds with the same amount,
+    with other amounts only, or not at all.
+
+    Any release of a statistic counts.  Lines and published rows are reduced to distinct amounts before they meet,
+    so repeated lines and revised statistics do not multiply.
+    """
+    delivered = parsed_rows(classify_lines(read_table(spark, base_dir, "source_lines")))
+    lines = delivered.groupBy("file_name", *STATISTIC_KEY, "amount").agg(F.count(F.lit(1)).alias("_n"))
+    amounts = clean_table(spark, base_dir).select(*STATISTIC_KEY, "amount").distinct()
+    equal = [lines[c] == amounts[c] for c in STATISTIC_KEY] + [lines["amount"].eqNullSafe(amounts["amount"])]
+    found = lines.join(amounts.withColumn("_same", F.lit(True)), equal, "left").select(
+        *[lines[c] for c in ["file_name", *STATISTIC_KEY]], "_n", "_same"
+    )
+    known = amounts.select(*STATISTIC_KEY).distinct().withColumn("_known", F.lit(True))
+    matched = found.join(known, STATISTIC_KEY, "left")
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("_n"))), F.lit(0))
+
+    return matched.groupBy("file_name").agg(
+        F.sum("_n").alias("lines"),
+        total(F.col("_same").isNotNull()).alias("same"),
+        total(F.col("_same").isNull() & F.col("_known").isNotNull()).alias("changed"),
+        total(F.col("_known").isNull()).alias("missing"),
+    )

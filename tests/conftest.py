@@ -16,7 +16,9 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("observations", "source_lines", "geographies", "commodities", "attributes", "units")
+TABLES = (
+    "observations", "source_lines", "geographies", "commodities", "attributes", "units", "unit_conversions", "attribute_categories",
+)
 
 
 def data_dir(scale: str) -> str:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from grainsilo.operators import latest
 from grainsilo.plans.analysis import production_trends_of
 from grainsilo.plans.cleaning import clean_table
-from grainsilo.plans.delivery import malformed_lines_by_file
+from grainsilo.plans.delivery import delivery_reconciliation, malformed_lines_by_file
+from grainsilo.schema import STATISTIC_KEY
 from grainsilo.sources.delivered import classify_lines, parsed_rows
 from grainsilo.streaming import jobs
 
@@ -158,3 +159,19 @@ def test_trends_stream_starts_without_production_rows(spark, small):
     scratch = tempfile.mkdtemp(prefix="run-stream-")
     spark.read.parquet(f"{small}/observations.parquet").where("attribute_id < 0").write.parquet(f"{scratch}/rows")
     assert jobs.stream_production_trends(spark, f"{scratch}/rows", f"{scratch}/kept", f"{scratch}/trends", f"{scratch}/c").count() == 0
+
+
+def test_delivery_reconciliation(spark, small, odd):
+    for base in (small, odd):
+        published = {}
+        for r in clean_table(spark, base).collect():
+            published.setdefault(tuple(r[c] for c in STATISTIC_KEY), set()).add(r.amount)
+        expected = {}
+        lines = classify_lines(spark.read.parquet(f"{base}/source_lines.parquet"))
+        for r in parsed_rows(lines).collect():
+            amounts = published.get(tuple(r[c] for c in STATISTIC_KEY))
+            counts = expected.setdefault(r.file_name, [0, 0, 0, 0])
+            counts[0] += 1
+            counts[3 if amounts is None else 1 if r.amount in amounts else 2] += 1
+        got = {r.file_name: list(r[1:]) for r in delivery_reconciliation(spark, base).collect()}
+        assert got == expected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from grainsilo.plans import analysis, cleaning, hierarchy, modeling, reporting, revisions
+from grainsilo.plans import analysis, balances, cleaning, hierarchy, modeling, reporting, revisions
 from tests.conftest import assert_same_rows, duck
 
 CASES = [
@@ -56,6 +56,10 @@ CASES = [
     (revisions.national_balance_latest, revisions.NATIONAL_BALANCE_LATEST_SQL),
     (hierarchy.dimension_text_mismatches, hierarchy.DIMENSION_TEXT_MISMATCHES_SQL),
     (hierarchy.orphan_ids, hierarchy.ORPHAN_IDS_SQL),
+    (balances.normalised_statistics, balances.NORMALISED_STATISTICS_SQL),
+    (balances.supply_and_use, balances.SUPPLY_AND_USE_SQL),
+    (balances.yield_trend, balances.YIELD_TREND_SQL),
+    (balances.unit_normalised_balance, balances.UNIT_NORMALISED_BALANCE_SQL),
 ]
 
 
