@@ -39,6 +39,17 @@ def apply_bands(df: DataFrame, cuts: DataFrame, column: str = "amount", out: str
     return df.withColumn(out, band_of(F.col(column), pair.getField("low_cut"), pair.getField("high_cut")))
 
 
+def grouped_bands(df: DataFrame, keys: list[str], column: str = "amount", probs=BAND_PROBABILITIES, rel_err: float = 0.01) -> DataFrame:
+    """Add low_cut, high_cut and band against the cuts of each group of ``keys``.
+
+    The cuts come from a mergeable sketch ten times as fine as ``rel_err``, so no group is sorted whole.
+    """
+    accuracy = int(round(10 / rel_err))
+    cuts = df.groupBy(*keys).agg(F.percentile_approx(column, list(probs), accuracy).alias("_q"))
+    cut = df.join(cuts, keys).withColumns({"low_cut": F.col("_q")[0], "high_cut": F.col("_q")[1]}).drop("_q")
+    return cut.withColumn("band", band_of(F.col(column), F.col("low_cut"), F.col("high_cut")))
+
+
 def production_bands(series: DataFrame, rel_err: float = 0.01) -> DataFrame:
     """Every production row with its Low / Medium / High band against the global cuts."""
     return apply_bands(series, band_cuts(series, rel_err=rel_err))

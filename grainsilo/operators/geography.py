@@ -51,18 +51,17 @@ def geography_paths(geos: DataFrame) -> DataFrame:
             F.col("root_id").alias("t_root"),
             F.col("done").alias("t_done"),
         )
-        joined = state.join(hop, "target", "left")
-        jump = ~F.col("done")
-        nxt = joined.select(
+        # Resolved areas stay as they are; joining them too would gather them all under one empty key.
+        ended = F.col("t_done")
+        jumped = state.where(~F.col("done")).join(hop, "target", "left").select(
             "id",
-            F.when(jump & ~F.col("t_done"), F.col("t_target")).when(jump, F.lit(None)).otherwise(F.col("target")).alias(
-                "target"
-            ),
-            F.when(jump, F.col("depth") + F.col("t_depth")).otherwise(F.col("depth")).alias("depth"),
-            F.when(jump, F.concat_ws(PATH_SEPARATOR, F.col("t_seg"), F.col("seg"))).otherwise(F.col("seg")).alias("seg"),
-            F.when(jump & F.col("t_done"), F.col("t_root")).otherwise(F.col("root_id")).alias("root_id"),
-            (F.col("done") | F.col("t_done")).alias("done"),
+            F.when(~ended, F.col("t_target")).alias("target"),
+            (F.col("depth") + F.col("t_depth")).alias("depth"),
+            F.concat_ws(PATH_SEPARATOR, F.col("t_seg"), F.col("seg")).alias("seg"),
+            F.when(ended, F.col("t_root")).alias("root_id"),
+            ended.alias("done"),
         )
+        nxt = state.where(F.col("done")).select(*jumped.columns).unionByName(jumped)
         state = cut_lineage(nxt)
         left = _unresolved(state)
         if left == remaining:

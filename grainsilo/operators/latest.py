@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from grainsilo.functions.ordering import earliest_first, latest_first
 from grainsilo.schema import STATISTIC_KEY
+from grainsilo.sources.sinks import keep
 
 LATEST_COLUMNS = [*STATISTIC_KEY, "amount", "released_at", "versions"]
 
@@ -41,23 +42,26 @@ def merge_latest(target: DataFrame, source_rows: DataFrame, key: list[str] | Non
     to ``versions``, every other key is left untouched.  Because rows already
     merged are never later than the key's latest release, merging the same
     source again changes nothing.
+
+    The target is only ever the large side of a join with the new rows' keys, so Spark can broadcast a
+    small release instead of shuffling the target.
     """
     key = list(key or STATISTIC_KEY)
-    current = target.select(*key, F.col("released_at").alias("_current_release"))
-    fresh = (
-        source_rows.join(current, key, "left")
-        .where(F.col("_current_release").isNull() | (F.col("released_at") > F.col("_current_release")))
-        .drop("_current_release")
+    touched = target.join(source_rows.select(*key).distinct(), key, "left_semi")
+    current = touched.select(*key, F.col("released_at").alias("_current"), F.lit(True).alias("_listed"))
+    fresh = source_rows.join(current, key, "left").where(
+        F.col("_listed").isNull() | (F.col("released_at") > F.col("_current"))
     )
-    updates = latest_per_key(fresh, key)
-    merged = target.alias("t").join(updates.alias("s"), key, "full")
-    pick_source = F.col("s.released_at").isNotNull()
-    return merged.select(
+    updates = keep(latest_per_key(fresh, [*key, "_current", "_listed"]))
+    values = ["amount", "released_at", "versions"]
+    revised = updates.where(F.col("_listed")).select(*key, F.struct(*values).alias("_new"))
+    has_new = F.col("_new").isNotNull()
+    merged = target.join(revised, key, "left").select(
         *key,
-        F.when(pick_source, F.col("s.amount")).otherwise(F.col("t.amount")).alias("amount"),
-        F.when(pick_source, F.col("s.released_at")).otherwise(F.col("t.released_at")).alias("released_at"),
-        (F.coalesce(F.col("t.versions"), F.lit(0)) + F.coalesce(F.col("s.versions"), F.lit(0))).alias("versions"),
+        *[F.when(has_new, F.col("_new")[c]).otherwise(F.col(c)).alias(c) for c in values[:2]],
+        (F.col("versions") + F.coalesce(F.col("_new.versions"), F.lit(0))).alias("versions"),
     )
+    return merged.unionByName(updates.where(F.col("_listed").isNull()).select(*key, *values))
 
 
 def revision_history(clean: DataFrame, key: list[str] | None = None) -> DataFrame:

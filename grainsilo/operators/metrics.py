@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 MAPE_FLOOR = 2.22e-16
 
 
-def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """One row: test_rows, mse, rmse, mape (percent), r2 (null when labels are constant)."""
+def regression_metrics(df: DataFrame, label: str, prediction: str, by: str | None = None) -> DataFrame:
+    """One row: test_rows, mse, rmse, mape (percent), r2 (null when labels are constant).
+
+    With ``by``, a text column, one row per value of it and one named 'All' over all rows; none without rows.
+    """
     y = F.col(label).cast("double")
     p = F.col(prediction).cast("double")
-    scored = df.agg(
+    groups = df.rollup(by) if by else df.groupBy()
+    name = [F.when(F.grouping(by) == 1, F.lit("All")).otherwise(F.col(by)).alias("_name")] if by else []
+    scored = groups.agg(
+        *name,
         F.count(F.lit(1)).alias("test_rows"),
         F.avg((y - p) * (y - p)).alias("mse"),
         (F.lit(100.0) * F.avg(F.abs(y - p) / F.greatest(F.abs(y), F.lit(MAPE_FLOOR)))).alias("mape"),
         F.var_pop(y).alias("_var"),
     )
     return scored.select(
+        *([F.col("_name").alias(by)] if by else []),
         "test_rows",
         "mse",
         F.sqrt("mse").alias("rmse"),

@@ -81,25 +81,31 @@ def band_name(column: str, labels=BAND_LABELS) -> F.Column:
 def forest_classifier(
     train: DataFrame,
     categorical: list[str],
+    ordered: list[str],
     numeric: list[str],
     label: str,
     trees: int = 100,
     seed: int = 42,
+    bins: int = 128,
+    classes=BAND_LABELS,
 ) -> PipelineModel:
-    """Index categorical columns by frequency on the training rows (unseen values kept as an
-    extra index), assemble them with the numeric columns and fit a random-forest classifier.
+    """Index ``categorical`` and ``ordered`` columns by frequency on the training rows (unseen values kept as an
+    extra index), assemble them with the ``numeric`` columns and fit a random-forest classifier.
 
-    ``maxBins`` is raised to the largest category count plus the unseen slot, so
-    every categorical value can be split on.
+    Categorical columns may have fewer than ``bins`` values.  Ordered ones may have any number: their index enters the
+    trees as a number, most frequent value first.
     """
-    indexed = [f"{c}_index" for c in categorical]
+    texts = [*categorical, *ordered]
+    indexed = [f"{c}_index" for c in texts]
     indexer = StringIndexer(
-        inputCols=list(categorical), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
+        inputCols=texts, outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
     ).fit(train)
-    widest = max([len(labels) + 1 for labels in indexer.labelsArray] + [32])
+    rows = indexer.transform(train)
+    for column in ordered:
+        rows = rows.withMetadata(f"{column}_index", {})
+    rows = rows.withMetadata(label, {"ml_attr": {"type": "nominal", "name": label, "vals": list(classes)}})
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=widest
+        featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins
     )
-    assembler = assemble_features(indexed + list(numeric))
-    model = Pipeline(stages=[assembler, forest]).fit(indexer.transform(train))
+    model = Pipeline(stages=[assemble_features(indexed + list(numeric)), forest]).fit(rows)
     return PipelineModel(stages=[indexer, *model.stages])

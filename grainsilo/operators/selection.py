@@ -59,12 +59,13 @@ def production_series(
     groups=MAIN_GRAINS,
     excluded_geography: str = REST_OF_WORLD_GEOGRAPHY,
     attribute: str = PRODUCTION_KEYWORD,
+    extra: tuple[str, ...] = (),
 ) -> DataFrame:
     """Production rows of the main grain groups outside the excluded geography.
 
     The attribute must equal ``attribute`` exactly, and the grain is matched on
     the commodity group, so products of a grain count under it.  Rows missing any
-    column a production summary needs are dropped.
+    column a production summary needs are dropped.  ``extra`` columns are kept beside them.
     """
     return (
         clean.where(
@@ -72,7 +73,7 @@ def production_series(
             & (F.col("geography") != excluded_geography)
             & F.col("commodity_group").isin(list(groups))
         )
-        .select(*PRODUCTION_KEY_COLUMNS)
+        .select(*PRODUCTION_KEY_COLUMNS, *extra)
         .dropna(how="any")
     )
 

@@ -10,6 +10,7 @@ copies of one price land on both sides and the default scores flatter the model;
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from pyspark.sql import functions as F
 from grainsilo.operators import bands, features, metrics, models, ranking, selection
 from grainsilo.plans.analysis import PIVOT_CTE_SQL, production_demand_pivot_of
 from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
-from grainsilo.schema import DEFAULT_AS_OF, DEFAULT_SEED
+from grainsilo.schema import BAND_LABELS, DEFAULT_AS_OF, DEFAULT_SEED, MAIN_GRAINS
 from grainsilo.sources import cut_lineage, output_root, replace_table
 
 PRICE_FEATURES = ["year", "commodity_index", "sin_month", "cos_month"]
 DEMAND_FEATURES = ["year", "production", "commodity_index"]
-BAND_CATEGORICAL = ["commodity_group", "geography", "period"]
+BAND_CATEGORICAL = ["commodity_group", "period"]
+BAND_ORDERED = ["geography"]
 FORECAST_COLUMNS = ["year", "month", "commodity", "commodity_index", "sin_month", "cos_month"]
 
 
@@ -54,7 +56,9 @@ def price_model_run(
     ``keyed=False`` holds out exactly a fifth of the rows (rounded up);
     ``keyed=True`` holds out about a fifth of the (year, commodity) keys.
     """
-    training = cut_lineage(price_training_set_of(clean))  # small; the raw table is read once
+    # The price history is small: keep it, so that codes, copies and grid do not read the raw table again.
+    history = cut_lineage(selection.price_series(clean))
+    training = features.price_training_set(history)
     if keyed:
         split = ranking.keyed_split(training, ["year", "commodity"], 0.2, seed)
     else:
@@ -130,6 +134,42 @@ def price_forecast_keyed_split(
     return run.output.withColumn("test_rmse", rmse)
 
 
+def forecast_backtest_of(
+    clean: DataFrame, cutoff: int | None = None, seed: int = DEFAULT_SEED, rounds: int = 100
+) -> DataFrame:
+    """Scores of a price model that has seen only years before ``cutoff`` on the prices of that year.
+
+    One row per commodity and one named 'All': test_rows, mse, rmse, mape, r2, and naive_rmse, the error of repeating the
+    mean price of the commodity's latest earlier year.  Commodities without earlier prices are not tested.
+    """
+    history = cut_lineage(selection.price_series(clean))
+    if cutoff is None:
+        cutoff = history.agg(F.max("year")).first()[0]
+    past = history.where(F.col("year") < F.lit(cutoff))
+    train = cut_lineage(features.price_training_set(past))
+    yearly = past.groupBy("commodity", "year").agg(F.avg("amount").alias("_mean"))
+    known = yearly.groupBy("commodity").agg(F.max_by("_mean", "year").alias("naive")).join(
+        train.select("commodity", "commodity_index").distinct(), "commodity"
+    )
+    observed = history.where(F.col("year") == F.lit(cutoff)).join(known, "commodity")
+    test = features.cyclical_encode(features.expand_to_months(observed))
+    if train.isEmpty():
+        scored = test.withColumn("prediction", F.lit(None).cast("double"))
+    else:
+        model = models.boosted_regressor(train, PRICE_FEATURES, "amount", rounds, seed)
+        scored = cut_lineage(model.transform(test).drop("features"))
+    scores = metrics.regression_metrics(scored, "amount", "prediction", by="commodity")
+    naive = metrics.regression_metrics(scored, "amount", "naive", by="commodity")
+    return scores.join(naive.select("commodity", F.col("rmse").alias("naive_rmse")), "commodity").select(
+        "commodity", F.lit(cutoff).cast("int").alias("test_year"), "test_rows", "mse", "rmse", "mape", "r2", "naive_rmse"
+    )
+
+
+def forecast_backtest(spark: SparkSession, base_dir: str, cutoff: int | None = None, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Honest score of the price forecast: train on the years before ``cutoff`` (default: the last year), test on that year."""
+    return forecast_backtest_of(clean_table(spark, base_dir), cutoff, seed)
+
+
 # ---------------------------------------------------------------- demand model
 
 
@@ -184,7 +224,7 @@ def production_level_run(
     split = cut_lineage(keyed)
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    model = models.forest_classifier(train, BAND_CATEGORICAL, ["year"], "_label", trees, seed)
+    model = models.forest_classifier(train, BAND_CATEGORICAL, BAND_ORDERED, ["year"], "_label", trees, seed)
     held_out = model.transform(test).select(
         "year", "commodity_group", "geography", "period", "amount", "band",
         models.band_name("prediction").alias("predicted_band"),
@@ -202,6 +242,37 @@ def production_level_evaluation(spark: SparkSession, base_dir: str, seed: int =
     return production_level_run(clean_table(spark, base_dir), seed).scores
 
 
+def band_model_by_grain_of(clean: DataFrame, seed: int = DEFAULT_SEED, trees: int = 100) -> DataFrame:
+    """Held-out production rows with their band within one grain group and unit, predicted by that group's own model,
+    and the group's accuracy and weighted F1.
+
+    One forest is trained per grain group in ``MAIN_GRAINS``, so the number of models is fixed.
+    """
+    series = selection.production_series(clean, extra=("unit_id",))
+    banded = bands.grouped_bands(series, ["commodity_group", "unit_id"])
+    values = ["year", "commodity_group", "geography", "period", "unit_id", "amount"]
+    split = cut_lineage(ranking.keyed_split(banded, values, 0.2, seed).withColumn("_label", models.band_index("band")))
+    columns = [*values[1:4], "unit_id", "amount", "low_cut", "high_cut", "band", "predicted_band"]
+    parts = []
+    for group in MAIN_GRAINS:
+        rows = split.where(F.col("commodity_group") == group)
+        train, test = rows.where(~F.col("is_test")), rows.where(F.col("is_test"))
+        if train.isEmpty():
+            scored = test.withColumn("predicted_band", F.lit(BAND_LABELS[0]))
+        else:
+            model = models.forest_classifier(train, ["period"], BAND_ORDERED, ["year"], "_label", trees, seed)
+            scored = model.transform(test).withColumn("predicted_band", models.band_name("prediction"))
+        held_out = cut_lineage(scored.select("year", *columns))
+        scores = metrics.classification_metrics(held_out, "band", "predicted_band").select(F.struct("accuracy", "weighted_f1")).scalar()
+        parts.append(held_out.withColumns({"accuracy": scores.getField("accuracy"), "weighted_f1": scores.getField("weighted_f1")}))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def band_model_by_grain(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Production bands within one unit, predicted by one model per grain group, with each group's scores."""
+    return band_model_by_grain_of(clean_table(spark, base_dir), seed)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _TRAINING_CTE_SQL = f"""{CLEAN_CTE_SQL},

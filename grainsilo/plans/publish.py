@@ -13,8 +13,6 @@ from grainsilo.plans.modeling import demand_model_run, price_model_run, producti
 from grainsilo.schema import DEFAULT_AS_OF, DEFAULT_SEED
 from grainsilo.sources import output_root, replace_table
 
-PUBLISHED_TABLES = ("clean", "forecast", "demand", "trends")
-
 
 def publish_all(
     spark: SparkSession,
@@ -35,20 +33,18 @@ def publish_all(
     clean = replace_table(clean_table(spark, base_dir), f"{out}/clean")
 
     price = price_model_run(clean, as_of, seed, price_rounds)
-    replace_table(price.output, f"{out}/forecast")
+    forecast = replace_table(price.output, f"{out}/forecast")
     replace_table(price.scores, f"{out}/price_metrics")
 
     demand = demand_model_run(clean, seed, trees)
-    replace_table(demand.output, f"{out}/demand")
+    predicted = replace_table(demand.output, f"{out}/demand")
     replace_table(demand.scores, f"{out}/demand_metrics")
 
-    replace_table(production_trends_of(clean), f"{out}/trends")
+    trends = replace_table(production_trends_of(clean), f"{out}/trends")
     replace_table(production_level_run(clean, seed, trees).scores, f"{out}/band_metrics")
 
     counts = [
-        spark.read.parquet(f"{out}/{name}")
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("table_name"), "row_count")
-        for name in PUBLISHED_TABLES
+        table.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, table in (("clean", clean), ("forecast", forecast), ("demand", predicted), ("trends", trends))
     ]
     return reduce(DataFrame.unionByName, counts)

@@ -15,7 +15,7 @@ from grainsilo.schema import (
     REST_OF_WORLD_ID,
     WORLD_ID,
 )
-from grainsilo.sources import cut_lineage, output_root, read_table, replace_table
+from grainsilo.sources import keep, output_root, read_table, replace_table
 
 DEFAULT_CUTOFF = "2024-01-01 00:00:00"
 
@@ -24,7 +24,7 @@ def upsert_latest_statistics(
     spark: SparkSession, base_dir: str, cutoff: str = DEFAULT_CUTOFF, out_dir: str | None = None
 ) -> DataFrame:
     """Build the latest-value table from rows released before ``cutoff``, then merge the rows
-    released at or after it in place: revised keys updated, new keys inserted, others kept.
+    released at or after it: revised keys updated, new keys inserted, others kept.
 
     Returns the merged table as read back; it does not depend on ``cutoff``.
     """
@@ -32,11 +32,10 @@ def upsert_latest_statistics(
     path = f"{out}/latest_statistics"
     clean = clean_table(spark, base_dir)
     cut = F.to_timestamp(F.lit(cutoff))
-    replace_table(latest.latest_per_key(clean.where(F.col("released_at") < cut)), path)
-    target = spark.read.parquet(path)
-    merged = latest.merge_latest(target, clean.where(F.col("released_at") >= cut))
-    # The merge reads the table it replaces: materialise it first.
-    return replace_table(cut_lineage(merged), path).select(*latest.LATEST_COLUMNS)
+    target = replace_table(latest.latest_per_key(clean.where(F.col("released_at") < cut)), path)
+    # The merge reads the new release several times: clean it once.
+    merged = latest.merge_latest(target, keep(clean.where(F.col("released_at") >= cut)))
+    return replace_table(merged, path).select(*latest.LATEST_COLUMNS)
 
 
 def latest_statistics_of(clean: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def national_balance_latest(spark: SparkSession, base_dir: str, commodities=MAIN
     commodities_t = read_table(spark, base_dir, "commodities").select("commodity_id", "commodity")
     attributes_t = read_table(spark, base_dir, "attributes").select("attribute_id", "attribute")
     labelled = (
-        latest_rows.join(F.broadcast(commodities_t), "commodity_id")
-        .join(F.broadcast(attributes_t), "attribute_id")
+        latest_rows.join(commodities_t, "commodity_id")
+        .join(attributes_t, "attribute_id")
         .where(F.col("commodity").isin(list(commodities)))
         .withColumn("category", attribute_category("attribute"))
         .where(F.col("category").isNotNull())

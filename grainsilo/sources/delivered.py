@@ -71,11 +71,17 @@ def bad_lines(classified: DataFrame, extra: list[str] | None = None) -> DataFram
     return classified.where(F.col("kind") == "bad").select("file_name", "line_no", "line", "reason", *(extra or []))
 
 
-def csv_scan(spark, path: str, schema: T.StructType | None = None, **options) -> DataFrame:
-    """Read headed CSV files; with a declared ``schema`` no inference pass is made."""
-    reader = spark.read.option("header", True).options(**options)
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
+# Quotes are doubled inside quoted texts, as the delivering side writes them; times carry microseconds and their offset.
+CSV_OPTIONS = {"escape": '"', "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
+
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType, **options) -> DataFrame:
+    """Read headed CSV files under a declared ``schema``; no pass is spent on inferring types.
+
+    Quoted texts may hold line breaks, so a file is read by one task: deliver many files, not one large one.  An
+    unquoted empty field is null, a quoted one an empty text.  In files whose lines end in CR LF, so do the lines
+    inside a text, and Spark reads these as LF.
+    """
+    # With the default null text, which is empty, quoted empty texts would turn null too.
+    chosen = {"header": True, "multiLine": True, "nullValue": "\0", **CSV_OPTIONS, **options}
+    return spark.read.schema(schema).options(**chosen).csv(path)

@@ -11,6 +11,8 @@ one under the session's warehouse directory.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,10 +60,38 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier version; return the table."""
-    writer = df.write.mode("overwrite").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    return df.sparkSession.read.parquet(path)
+def keep(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet to the checkpoint folder and return a DataFrame reading it.
+
+    Unlike after ``cut_lineage`` Spark knows the size of the result, so a small one can be broadcast.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/kept-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def located(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it names it."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return that version.
+
+    Every version has its own folder and none is removed: results that read an earlier one stay valid, and after a
+    crash the last complete version is still the current one.
+    """
+    version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.parquet(version)
+    return df.sparkSession.read.parquet(version)
+
+
+def published_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest complete version of the table at ``path``; None when it has none."""
+    fs, folder = located(spark, path)
+    if not fs.exists(folder):
+        return None
+    done = fs.globStatus(located(spark, f"{path}/v*/_SUCCESS")[1])
+    versions = sorted(f.getPath().getParent().toString() for f in done)
+    return spark.read.parquet(versions[-1]) if versions else None

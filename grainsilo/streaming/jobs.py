@@ -21,7 +21,7 @@ from grainsilo.operators.cleaning import cast_amount_and_year, drop_rows_with_nu
 from grainsilo.operators.selection import production_series
 from grainsilo.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, STATISTIC_KEY
 from grainsilo.sources.delivered import bad_lines, classify_lines, parsed_rows
-from grainsilo.sources.sinks import replace_table
+from grainsilo.sources.sinks import published_table, replace_table
 from grainsilo.streaming.tables import is_folder, path_exists, read_keyed_table, upsert_by_key, write_batch_partition
 
 SOURCE_LINE_SCHEMA = T.StructType(
@@ -160,9 +160,10 @@ def stream_production_trends(
         replace_table(band_summary(production_bands(stored, rel_err)), trends_path)
 
     run_stream(rows, sink, checkpoint, "append")
-    if not path_exists(spark, trends_path):
-        replace_table(band_summary(production_bands(spark.createDataFrame([], rows.schema), rel_err)), trends_path)
-    return spark.read.parquet(trends_path)
+    trends = published_table(spark, trends_path)
+    if trends is None:
+        return replace_table(band_summary(production_bands(spark.createDataFrame([], rows.schema), rel_err)), trends_path)
+    return trends
 
 
 # ---------------------------------------------------------------- delivered files

@@ -15,23 +15,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainsilo.sources.sinks import cut_lineage
+from grainsilo.sources.sinks import cut_lineage, located
 
 BUCKET_COLUMN = "_bucket"
 
 
-def _located(spark: SparkSession, path: str):
-    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _located(spark, path)
+    fs, hadoop_path = located(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    fs, hadoop_path = _located(spark, path)
+    fs, hadoop_path = located(spark, path)
     return bool(fs.exists(hadoop_path)) and bool(fs.getFileStatus(hadoop_path).isDirectory())
 
 

@@ -15,7 +15,7 @@ from grainsilo.plans.analysis import production_trends_of
 from grainsilo.plans.cleaning import clean_table
 from grainsilo.plans.delivery import delivery_reconciliation, malformed_lines_by_file
 from grainsilo.schema import STATISTIC_KEY
-from grainsilo.sources.delivered import classify_lines, parsed_rows
+from grainsilo.sources.delivered import classify_lines, csv_scan, parsed_rows
 from grainsilo.streaming import jobs
 
 HEADER = ",".join(
@@ -175,3 +175,18 @@ def test_delivery_reconciliation(spark, small, odd):
             counts[3 if amounts is None else 1 if r.amount in amounts else 2] += 1
         got = {r.file_name: list(r[1:]) for r in delivery_reconciliation(spark, base).collect()}
         assert got == expected
+
+
+def test_csv_scan_keeps_every_value(spark):
+    # Made-up texts that are hard to write as CSV.
+    texts = [None, "", "  padded ", "a,b", 'say "x"', "back\\slash", "tab\t", "two\nlines", "carriage\r\nreturn", "Año", '\\"', "'"]
+    released = dt.datetime(2020, 1, 2, 3, 4, 5, 678901, tzinfo=dt.timezone.utc)
+    folder = tempfile.mkdtemp(prefix="run-csv-")
+    for part in range(2):
+        with open(f"{folder}/{part}.csv", "w", newline="", encoding="utf-8") as f:
+            out = csv.writer(f, quoting=csv.QUOTE_NOTNULL, lineterminator="\n")
+            out.writerow(["id", "said", "released_at"])
+            out.writerows([i, said, "2020-01-02T03:04:05.678901Z"] for i, said in enumerate(texts))
+    got = csv_scan(spark, folder, "id int, said string, released_at timestamp").collect()
+    assert sorted((r.id, r.said is None, r.said or "") for r in got) == sorted(2 * [(i, t is None, t or "") for i, t in enumerate(texts)])
+    assert {r.released_at.astimezone(dt.timezone.utc) for r in got} == {released}

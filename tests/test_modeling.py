@@ -1,12 +1,15 @@
-"""Price forecast: one row per grain and month, none without history; quantile ranks within their bound."""
+"""Forecasts, back-tests and band models hold their promises; quantile ranks are within their bound."""
 
 from __future__ import annotations
 
 import bisect
+import math
+from collections import Counter
 
-from grainsilo.operators import quality
-from grainsilo.plans import modeling
+from grainsilo.operators import models, quality, selection
+from grainsilo.plans import modeling, publish
 from grainsilo.plans.cleaning import clean_table
+from grainsilo.sources import published_table
 
 
 def test_price_forecast_rows(spark, small):
@@ -28,3 +31,73 @@ def test_quantile_ranks(spark, medium, odd):
             for p, value in ((0.5, r.median), (0.9, r.p90)):
                 low, high = bisect.bisect_left(values, value), bisect.bisect_right(values, value)
                 assert low - 1 <= (p + 0.01) * len(values) and high + 1 >= (p - 0.01) * len(values)
+
+
+def test_backtest(spark, small):
+    clean = clean_table(spark, small)
+    rows = {r.commodity: r for r in modeling.forecast_backtest_of(clean, rounds=2).collect()}
+    total = rows.pop("All")
+    assert rows and total.test_rows == sum(r.test_rows for r in rows.values())
+    assert math.isclose(total.mse * total.test_rows, sum(r.mse * r.test_rows for r in rows.values()))
+    assert all(math.isclose(r.rmse**2, r.mse) for r in rows.values())
+    history = selection.price_series(clean).collect()
+    for name, r in rows.items():
+        assert r.test_year == max(h.year for h in history)
+        earlier = [h for h in history if h.commodity == name and h.year < r.test_year]
+        last = [h.amount for h in earlier if h.year == max(e.year for e in earlier)]
+        now = [h.amount for h in history if h.commodity == name and h.year == r.test_year]
+        naive = math.sqrt(sum((x - sum(last) / len(last)) ** 2 for x in now) / len(now))
+        assert r.test_rows == 12 * len(now) and math.isclose(r.naive_rmse, naive, abs_tol=1e-9)
+    assert modeling.forecast_backtest_of(clean.limit(0), rounds=2).count() == 0
+    assert modeling.forecast_backtest_of(clean, cutoff=1, rounds=2).count() == 0
+
+
+def _beats_most_frequent(rows) -> bool:
+    hits = sum(r.band == r.predicted_band for r in rows)
+    return hits > Counter(r.band for r in rows).most_common(1)[0][1]
+
+
+def test_band_model(spark, medium):
+    run = modeling.production_level_run(clean_table(spark, medium), trees=20)
+    rows, scores = run.output.collect(), run.scores.first()
+    assert _beats_most_frequent(rows) and scores.test_rows == len(rows)
+    assert math.isclose(scores.accuracy, sum(r.band == r.predicted_band for r in rows) / len(rows))
+
+
+def test_band_model_by_grain(spark, medium):
+    rows = modeling.band_model_by_grain_of(clean_table(spark, medium), trees=20).collect()
+    groups = {}
+    for r in rows:
+        groups.setdefault(r.commodity_group, []).append(r)
+        assert r.band == ("Low" if r.amount <= r.low_cut else "Medium" if r.amount <= r.high_cut else "High")
+        assert r.predicted_band in ("Low", "Medium", "High")
+    most = sum(Counter(r.band for r in g).most_common(1)[0][1] for g in groups.values())
+    assert sum(r.band == r.predicted_band for r in rows) > most
+    for g in groups.values():
+        assert {r.accuracy for r in g} == {sum(r.band == r.predicted_band for r in g) / len(g)}
+
+
+def test_classifier_takes_more_values_than_rows_and_one_class(spark):
+    rows = spark.createDataFrame([(f"place {i}", 2000 + i, 0.0) for i in range(150)], "place string, year int, y double")
+    model = models.forest_classifier(rows.limit(140), [], ["place"], ["year"], "y", trees=2)
+    assert {r.prediction for r in model.transform(rows).collect()} == {0.0}
+
+
+def test_demand_model(spark, medium):
+    clean = clean_table(spark, medium)
+    demand = [r.demand for r in modeling.demand_training_set_of(clean).collect()]
+    run = modeling.demand_model_run(clean, trees=5)
+    rows = run.output.collect()
+    assert 0 < len(rows) < len(demand) and run.scores.first().test_rows == len(rows)
+    assert all(min(demand) <= r.predicted_demand <= max(demand) for r in rows)
+
+
+def test_publishing_again_keeps_earlier_results(spark, small, tmp_path):
+    out = str(tmp_path)
+    first = {r.table_name: r.row_count for r in publish.publish_all(spark, small, out_dir=out, price_rounds=1, trees=2).collect()}
+    earlier = published_table(spark, f"{out}/trends")
+    again = publish.publish_all(spark, small, out_dir=out, price_rounds=1, trees=2)
+    assert {r.table_name: r.row_count for r in again.collect()} == first
+    now = published_table(spark, f"{out}/trends")
+    assert earlier.inputFiles() != now.inputFiles() and earlier.count() == now.count() == first["trends"]
+    assert published_table(spark, f"{out}/nothing") is None
