@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -81,7 +81,6 @@ def band_name(column: str, labels=BAND_LABELS) -> F.Column:
 def forest_classifier(
     train: DataFrame,
     categorical: list[str],
-    ordered: list[str],
     numeric: list[str],
     label: str,
     trees: int = 100,
@@ -89,23 +88,27 @@ def forest_classifier(
     bins: int = 128,
     classes=BAND_LABELS,
 ) -> PipelineModel:
-    """Index ``categorical`` and ``ordered`` columns by frequency on the training rows (unseen values kept as an
-    extra index), assemble them with the ``numeric`` columns and fit a random-forest classifier.
+    """Index categorical columns by frequency on the training rows (unseen values kept as an
+    extra index), assemble them with the numeric columns and fit a random-forest classifier.
 
-    Categorical columns may have fewer than ``bins`` values.  Ordered ones may have any number: their index enters the
-    trees as a number, most frequent value first.
+    A column may have more values than ``bins`` or than there are rows.  The most frequent values are categories, the
+    rest share one; beside it the index enters as a number, by which these are told apart too.
     """
-    texts = [*categorical, *ordered]
-    indexed = [f"{c}_index" for c in texts]
+    indexed = [f"{c}_index" for c in categorical]
+    grouped = [f"{c}_category" for c in categorical]
     indexer = StringIndexer(
-        inputCols=texts, outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
+        inputCols=list(categorical), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
     ).fit(train)
-    rows = indexer.transform(train)
-    for column in ordered:
-        rows = rows.withMetadata(f"{column}_index", {})
+    most = min(bins, train.count())
+    chosen = ", ".join(f"least(`{i}`, {most - 1}D) AS `{g}`" for i, g in zip(indexed, grouped))
+    categories = SQLTransformer(statement=f"SELECT *, {chosen} FROM __THIS__")
+    rows = categories.transform(indexer.transform(train))
+    for index, group, labels in zip(indexed, grouped, indexer.labelsArray):
+        rows = rows.withMetadata(index, {})
+        rows = rows.withMetadata(group, {"ml_attr": {"type": "nominal", "name": group, "num_vals": min(most, len(labels) + 1)}})
     rows = rows.withMetadata(label, {"ml_attr": {"type": "nominal", "name": label, "vals": list(classes)}})
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins
     )
-    model = Pipeline(stages=[assemble_features(indexed + list(numeric)), forest]).fit(rows)
-    return PipelineModel(stages=[indexer, *model.stages])
+    model = Pipeline(stages=[assemble_features(grouped + indexed + list(numeric)), forest]).fit(rows)
+    return PipelineModel(stages=[indexer, categories, *model.stages])

@@ -23,8 +23,7 @@ from grainsilo.sources import cut_lineage, output_root, replace_table
 
 PRICE_FEATURES = ["year", "commodity_index", "sin_month", "cos_month"]
 DEMAND_FEATURES = ["year", "production", "commodity_index"]
-BAND_CATEGORICAL = ["commodity_group", "period"]
-BAND_ORDERED = ["geography"]
+BAND_CATEGORICAL = ["commodity_group", "geography", "period"]
 FORECAST_COLUMNS = ["year", "month", "commodity", "commodity_index", "sin_month", "cos_month"]
 
 
@@ -224,7 +223,7 @@ def production_level_run(
     split = cut_lineage(keyed)
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    model = models.forest_classifier(train, BAND_CATEGORICAL, BAND_ORDERED, ["year"], "_label", trees, seed)
+    model = models.forest_classifier(train, BAND_CATEGORICAL, ["year"], "_label", trees, seed)
     held_out = model.transform(test).select(
         "year", "commodity_group", "geography", "period", "amount", "band",
         models.band_name("prediction").alias("predicted_band"),
@@ -260,7 +259,7 @@ def band_model_by_grain_of(clean: DataFrame, seed: int = DEFAULT_SEED, trees: in
         if train.isEmpty():
             scored = test.withColumn("predicted_band", F.lit(BAND_LABELS[0]))
         else:
-            model = models.forest_classifier(train, ["period"], BAND_ORDERED, ["year"], "_label", trees, seed)
+            model = models.forest_classifier(train, ["geography", "period"], ["year"], "_label", trees, seed)
             scored = model.transform(test).withColumn("predicted_band", models.band_name("prediction"))
         held_out = cut_lineage(scored.select("year", *columns))
         scores = metrics.classification_metrics(held_out, "band", "predicted_band").select(F.struct("accuracy", "weighted_f1")).scalar()

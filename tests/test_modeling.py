@@ -79,8 +79,9 @@ def test_band_model_by_grain(spark, medium):
 
 def test_classifier_takes_more_values_than_rows_and_one_class(spark):
     rows = spark.createDataFrame([(f"place {i}", 2000 + i, 0.0) for i in range(150)], "place string, year int, y double")
-    model = models.forest_classifier(rows.limit(140), [], ["place"], ["year"], "y", trees=2)
-    assert {r.prediction for r in model.transform(rows).collect()} == {0.0}
+    for n in (1, 2, 60, 140):
+        model = models.forest_classifier(rows.limit(n), ["place"], ["year"], "y", trees=2)
+        assert {r.prediction for r in model.transform(rows).collect()} == {0.0}
 
 
 def test_demand_model(spark, medium):
