@@ -18,11 +18,15 @@ from grainsilo.sources.tables import read_table
 
 @dataclass(frozen=True)
 class Rule:
-    """``find`` gives candidates from left to right without overlap; those stay that ``keep`` matches as a whole."""
+    """``find`` gives candidates from left to right without overlap; those stay that ``keep`` matches as a whole.
+
+    What ``rest`` matches right after a candidate belongs to the secret too; only ``rest`` may cross line breaks.
+    """
 
     kind: str
     find: str
     keep: str
+    rest: str = ""
 
 
 _ASSIGN = r"""(?i:(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]%s)"""
@@ -32,11 +36,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}", r"[0-9a-f]{24,}"),
 )
+_KEY = r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"
+# After a private key's first line: all up to its last line, before any other key or certificate begins or ends.  Where the last
+# line is missing: the base64 lines that follow, which may be quoted, indented or joined by written-out line breaks.
+_BETWEEN = r"""(?:[\s"'>#*,;|]|\\[nrt]|\+(?=\s))*"""
+_KEY_REST = (
+    r"[^-]*(?:-(?!----(?:BEGIN|END)\x20)[^-]*)*-----END\x20(?:[A-Z]+\x20)?PRIVATE\x20KEY-----"
+    rf"|(?:{_BETWEEN}(?:Proc-Type|DEK-Info):[^\n\\]*)*(?:{_BETWEEN}[A-Za-z0-9+/=]{{16,}})+"
+    rf"""(?:{_BETWEEN}[A-Za-z0-9+/]+={{0,2}}(?=["'\\\r\n]|\Z))?"""
+)
 # Private keys, signed web tokens, and the access tokens of code hosts, chat services and map services.
-MORE_RULES = tuple(
+MORE_RULES = (Rule("private_key", _KEY, _KEY, _KEY_REST),) + tuple(
     Rule(kind, pattern, pattern)
     for kind, pattern in (
-        ("private_key", r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----"),
         ("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
         ("code_token", r"gh[pousr]_[A-Za-z0-9]+"),
         ("chat_token", r"xox[abprs]-[A-Za-z0-9-]+"),
@@ -56,14 +68,14 @@ def automaton(rules: tuple[Rule, ...]) -> Automaton:
 
 
 @lru_cache(maxsize=4)
-def _expressions(rules: tuple[Rule, ...]) -> list[tuple[str, re.Pattern, re.Pattern]]:
-    return [(r.kind, re.compile(r.find, re.ASCII), re.compile(r.keep, re.ASCII)) for r in rules]
+def _expressions(rules: tuple[Rule, ...]) -> list[tuple[str, re.Pattern, re.Pattern, re.Pattern]]:
+    return [(r.kind, *(re.compile(e, re.ASCII) for e in (r.find, r.keep, r.rest))) for r in rules]
 
 
 def find_secrets(strings: list[str], rules: tuple[Rule, ...] = RULES) -> list[list[Span]]:
     """(kind, start, end) of each text's secrets in code points, by start and then in the rules' order.
 
-    No rule matches a newline, so a line without a hit of a rule has none of its secrets.
+    No rule's ``find`` matches a newline, so none of its secrets starts in a line without a hit.
     """
     raw = [s.encode() for s in strings]
     data = np.frombuffer(b"\n".join(raw), np.uint8)
@@ -81,9 +93,12 @@ def find_secrets(strings: list[str], rules: tuple[Rule, ...] = RULES) -> list[li
             last, at, point = doc, 0, 0
         begin, end = begin - int(starts[doc]), end - int(starts[doc])
         point, at = point + len(raw[doc][at:begin].decode()), begin
-        kind, find, keep = _expressions(rules)[rule]
+        kind, find, keep, rest = _expressions(rules)[rule]
         stop = point + len(raw[doc][begin:end].decode())
-        found[doc] += [(kind, m.start(), m.end()) for m in find.finditer(strings[doc], point, stop) if keep.fullmatch(m[0])]
+        for m in find.finditer(strings[doc], point, stop):
+            if keep.fullmatch(m[0]):
+                more = rest.match(strings[doc], m.end())
+                found[doc].append((kind, m.start(), more.end() if more else m.end()))
     order = {r.kind: i for i, r in enumerate(rules)}
     return [sorted(spans, key=lambda s: (s[1], order[s[0]])) for spans in found]
 
