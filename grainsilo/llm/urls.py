@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from grainsilo.llm.common import texts
 
-# Most labelled URLs that a model is fitted on; beyond, a share chosen by hash.
+# Of at most so many labelled URLs, one half fits the trees; beyond, a share chosen by hash.
 TRAINING_ROWS = 200_000
 SUFFIXES = (1, 2, 3)
 
@@ -78,7 +78,8 @@ def _suffix(url: Column, parts: int) -> Column:
 class UrlFilter:
     """Boosted trees fitted on labelled URLs (url string, label int: 1 to block).
 
-    One half of the labelled URLs gives the suffixes' statistics, the other the trees.
+    The trees are fitted on a bounded sample, with suffix statistics of all labelled URLs outside it, so that they learn how far to trust
+    these for a new URL.  URLs are judged with the statistics of all labelled URLs.
     """
 
     def __init__(self, labelled: DataFrame, rounds: int = 20, depth: int = 4, training_rows: int = TRAINING_ROWS):
@@ -88,20 +89,22 @@ class UrlFilter:
         if self.only is not None:
             return
         share = min(1.0, training_rows / sum(counts.values()))
-        dealt = labelled.withColumn("_h", F.pmod(F.xxhash64("url"), F.lit(1_000_000))).where(F.col("_h") < int(share * 1_000_000))
-        half, rest = dealt.where("_h % 2 = 0"), dealt.where("_h % 2 = 1")
-        prior = counts[1.0] / sum(counts.values())
-        self.suffixes = [
-            half.groupBy(_suffix(F.col("url"), n).alias(f"_s{n}")).agg(((F.sum("label") + prior) / (F.count("*") + 1)).alias(f"_p{n}")) for n in SUFFIXES
-        ]
-        self.prior = prior
+        place = F.pmod(F.xxhash64("url"), F.lit(1_000_000))
+        sampled = (place < int(share * 1_000_000)) & (place % 2 == 1)
+        self.prior = counts[1.0] / sum(counts.values())
+        self.suffixes = self._statistics(labelled)
         inputs = VectorAssembler(inputCols=["_lexical", *(f"_p{n}" for n in SUFFIXES)], outputCol="_x")
         trees = GBTClassifier(featuresCol="_x", labelCol="label", maxIter=rounds, maxDepth=depth, seed=1)
-        self.model = Pipeline(stages=[inputs, trees]).fit(self._measured(rest, "url"))
+        self.model = Pipeline(stages=[inputs, trees]).fit(self._measured(labelled.where(sampled), "url", self._statistics(labelled.where(~sampled))))
 
-    def _measured(self, df: DataFrame, url_col: str) -> DataFrame:
+    def _statistics(self, labelled: DataFrame) -> list[DataFrame]:
+        """For each length of host suffix, the share of its URLs that are to be blocked."""
+        share = (F.sum("label") + self.prior) / (F.count("*") + 1)
+        return [labelled.groupBy(_suffix(F.col("url"), n).alias(f"_s{n}")).agg(share.alias(f"_p{n}")) for n in SUFFIXES]
+
+    def _measured(self, df: DataFrame, url_col: str, suffixes: list[DataFrame]) -> DataFrame:
         df = df.withColumn("_lexical", array_to_vector(_features(url_col)))
-        for n, known in zip(SUFFIXES, self.suffixes):
+        for n, known in zip(SUFFIXES, suffixes):
             df = df.withColumn(f"_s{n}", _suffix(F.col(url_col), n)).join(known, f"_s{n}", "left").fillna(self.prior, f"_p{n}").drop(f"_s{n}")
         return df
 
@@ -109,7 +112,7 @@ class UrlFilter:
         """Add ``_score``, the probability that the URL is to be blocked."""
         if self.only is not None:
             return df.withColumn("_score", F.lit(self.only))
-        scored = self.model.transform(self._measured(df, url_col)).withColumn("_score", vector_to_array("probability")[1])
+        scored = self.model.transform(self._measured(df, url_col, self.suffixes)).withColumn("_score", vector_to_array("probability")[1])
         return scored.select(*df.columns, "_score")
 
 

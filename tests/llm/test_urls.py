@@ -35,3 +35,15 @@ def test_trees_tell_unseen_urls_apart(spark):
     judged = urls.judge_urls(pages, labelled, []).collect()
     right = [(r.verdict == "block") == bool(rows[400 + r.page_id][1]) for r in judged]
     assert len(right) == 200 and sum(right) >= 190
+
+
+def test_hosts_outside_the_sample_count(spark):
+    """Only the hosts' labels tell these URLs apart, and the trees are fitted on a small part of them."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdeiou", k=6))
+    hosts = [(f"{word()}.example", i % 2) for i in range(1000)]
+    rows = [(f"http://{name}/{word()}", label) for name, label in hosts for _ in range(6)]
+    model = urls.UrlFilter(spark.createDataFrame(rows, "url string, label int"), training_rows=1200)
+    pages = spark.createDataFrame([(f"http://{name}/{word()}", label) for name, label in hosts], "url string, label int")
+    right = [(r["_score"] >= 0.5) == bool(r.label) for r in model.judge(pages, "url").collect()]
+    assert len(right) == 1000 and sum(right) >= 990
