@@ -7,11 +7,13 @@ downwards until no bound reaches the k-th score found.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainsilo.llm.vectors import finite, search, top
+from grainsilo.llm.vectors import finite, integers, search, top
 from grainsilo.sources.tables import read_table
 
 CELLS = 256
@@ -21,12 +23,14 @@ READ = 64
 def best_products(k: int):
     """Search function over one shard: the k largest inner products of integer vectors."""
 
-    def best(ids, rows, query_ids, queries):
-        rows, queries = rows.astype(np.int64), queries.astype(np.int64)
+    def prepare(ids, rows):
+        rows = rows.astype(np.int64)
         low = rows.min(axis=0)
         step = (rows.max(axis=0) - low) // CELLS + 1
-        cells = ((rows - low) // step).astype(np.uint8)
-        middle = low + (step - 1) / 2
+        return partial(best, ids, rows, ((rows - low) // step).astype(np.uint8), step, low + (step - 1) / 2)
+
+    def best(ids, rows, cells, step, middle, query_ids, queries):
+        queries = queries.astype(np.int64)
         found = []
         for first in range(0, len(queries), 256):
             block = queries[first : first + 256]
@@ -46,7 +50,7 @@ def best_products(k: int):
                 found.append((np.full(len(kept), own), ids[kept], scores))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    return best
+    return prepare
 
 
 def largest_products(vectors: DataFrame, k: int = 5, every: int = 50, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
@@ -56,7 +60,7 @@ def largest_products(vectors: DataFrame, k: int = 5, every: int = 50, id_col: st
     null or non-finite components take no part; rows with the query's id are its own; ties go to the smaller id.
     """
     used = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("v")).where(F.col("id").isNotNull() & finite("v"))
-    whole = used.select("id", F.transform("v", lambda x: F.floor(x * 256)).alias("v"))
+    whole = used.select("id", integers("v").alias("v"))
     return search(whole, F.col("id") % every == 0, k, "long", best_products(k))
 
 

@@ -7,11 +7,13 @@ is a beam search from the most central vector.  Searches of many vectors advance
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainsilo.llm.vectors import finite, search, top
+from grainsilo.llm.vectors import finite, in_range, search, top
 from grainsilo.sources.tables import read_table
 
 DEGREE = 24
@@ -95,17 +97,19 @@ def build(points: np.ndarray, degree: int = DEGREE, beam: int = BEAM, relaxed: f
 def nearest(k: int, beam: int = BEAM):
     """Search function over one shard: the k largest cosines that beam search finds."""
 
-    def best(ids, rows, query_ids, queries):
+    def prepare(ids, rows):
         # Equal vectors share a point; of each, only the k + 1 smallest ids can be among a query's k nearest.
         order = np.argsort(ids, kind="stable")
-        ids, rows = ids[order], rows[order]
+        ids, rows = ids[order], in_range(rows[order])
         _, first, same = np.unique(rows, axis=0, return_index=True, return_inverse=True)
         same = same.ravel()
         members = np.split(np.argsort(same, kind="stable"), np.cumsum(np.bincount(same))[:-1])
         sizes = np.linalg.norm(rows, axis=1)
         points = (rows[first] / sizes[first, None]).astype(np.float32)
-        edges, start = build(points)
-        found = []
+        return partial(best, ids, rows, sizes, members, points, *build(points))
+
+    def best(ids, rows, sizes, members, points, edges, start, query_ids, queries):
+        found, queries = [], in_range(queries)
         for at in range(0, len(queries), BATCH):
             block = queries[at : at + BATCH] / np.linalg.norm(queries[at : at + BATCH], axis=1)[:, None]
             for own, query, met in zip(query_ids[at : at + BATCH], queries[at : at + BATCH], beam_search(points, edges, start, block.astype(np.float32), beam)):
@@ -116,7 +120,7 @@ def nearest(k: int, beam: int = BEAM):
                 found.append((np.full(len(kept), own), ids[near][kept], scores[kept]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    return best
+    return prepare
 
 
 def nearest_neighbours(vectors: DataFrame, k: int = 5, every: int = 50, beam: int = BEAM, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:

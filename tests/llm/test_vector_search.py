@@ -47,6 +47,8 @@ def test_odd_vectors(spark):
     assert exact == {0: [(2, 131072), (1, 65536), (6, 65536), (50, 0)], 50: [(0, 0), (1, 0), (2, 0), (6, 0)]}
     near = grouped(graph_search.nearest_neighbours(table).collect())
     assert list(near) == [0] and [i for i, _ in near[0]] == [1, 2, 6]
+    far = spark.createDataFrame([(0, [1e200, 0.0]), (1, [1e-200, 1e-200]), (2, [3.0, 0.0])], "vec_id long, embedding array<double>")
+    assert [(i, round(s, 9)) for i, s in grouped(graph_search.nearest_neighbours(far).collect())[0]] == [(2, 1), (1, 0.707106781)]
     assert exact_search.largest_products(table.limit(0)).count() == graph_search.nearest_neighbours(table.limit(0)).count() == 0
 
 
