@@ -62,12 +62,13 @@ def _share_of(p: float, total: Column) -> Column:
     return F.lit(Decimal(str(p))) * total.cast("decimal(38,0)")
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float], names: list[str]) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float], names: list[str], weight: str | None = None) -> DataFrame:
     """One row: for each p the smallest value v with at least p*n non-null values <= v.
 
-    Empty input (or only nulls) gives one row of nulls.
+    A row counts as often as the whole number in ``weight`` says.  Empty input (or only nulls) gives one row of nulls.
     """
-    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    values = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_v")).agg(rows.alias("_w"))
     ranked = prefix_sums(values, ["_v"], "_w")
     reached = F.col("_before") + F.col("_w")
     return ranked.agg(

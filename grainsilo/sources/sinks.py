@@ -79,12 +79,38 @@ def located(spark: SparkSession, path: str):
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the newest version of the table at ``path`` and return that version.
 
-    Every version has its own folder and none is removed: results that read an earlier one stay valid, and after a
-    crash the last complete version is still the current one.
+    Every version has its own folder and earlier ones stay: results that read them remain valid, and after a
+    crash the last complete version is still the current one.  ``remove_replaced`` removes old ones.
     """
     version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    _written.add(version)
     df.write.parquet(version)
-    return df.sparkSession.read.parquet(version)
+    return df.sparkSession.read.schema(df.schema).parquet(version)
+
+
+# Versions that this process wrote: the only folders that it may remove.
+_written: set[str] = set()
+
+
+def remove_version(spark: SparkSession, version: str) -> bool:
+    """Remove a version's folder if this process wrote it; says whether it did."""
+    if version not in _written:
+        return False
+    fs, folder = located(spark, version)
+    fs.delete(folder, True)
+    _written.discard(version)
+    return True
+
+
+def remove_replaced(spark: SparkSession, path: str, seconds: float) -> list[str]:
+    """Remove versions of the table at ``path`` that this process wrote and that a newer one replaced ``seconds`` ago.
+
+    Returns the versions removed.  Those of other runs are left to whoever looks after the folder.
+    """
+    own = sorted(v for v in _written if v.rpartition("/")[0] == path)
+    written_at = [int(v.rpartition("/v")[2].split("-")[0]) for v in own]
+    old = [v for v, replaced in zip(own, written_at[1:]) if time.time_ns() - replaced >= seconds * 1e9]
+    return [v for v in old if remove_version(spark, v)]
 
 
 def published_table(spark: SparkSession, path: str) -> DataFrame | None:

@@ -16,13 +16,16 @@ from pyspark.sql import types as T
 
 from grainsilo.functions.calendar import month_start_utc
 from grainsilo.functions.ordering import latest_first
-from grainsilo.operators.bands import band_summary, production_bands
 from grainsilo.operators.cleaning import cast_amount_and_year, drop_rows_with_nulls, trim_strings
 from grainsilo.operators.selection import production_series
 from grainsilo.schema import OBSERVATION_COLUMNS, OBSERVATION_SCHEMA, STATISTIC_KEY
 from grainsilo.sources.delivered import bad_lines, classify_lines, parsed_rows
-from grainsilo.sources.sinks import published_table, replace_table
-from grainsilo.streaming.tables import is_folder, path_exists, read_keyed_table, upsert_by_key, write_batch_partition
+from grainsilo.sources.sinks import published_table
+from grainsilo.streaming.tables import add_changes, is_folder, merge_changes, path_exists, read_keyed_table, write_batch_partition
+from grainsilo.streaming.trends import TrendsTable
+
+# A stream that never stops merges its changes after so many batches.
+MERGE_EVERY = 50
 
 SOURCE_LINE_SCHEMA = T.StructType(
     [
@@ -61,12 +64,27 @@ def run_stream(df: DataFrame, sink, checkpoint: str, output_mode: str = "append"
         raise RuntimeError(str(query.exception()))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, keyed: bool = False) -> DataFrame:
+def run_keyed(df: DataFrame, path: str, key: list[str], checkpoint: str, buckets: int = 64) -> DataFrame:
+    """Run a stream of changed rows into the keyed table at ``path`` and return the table.
+
+    Batches append their rows; they are merged into the table every ``MERGE_EVERY`` batches and at the end.
+    """
+    spark, schema = df.sparkSession, df.schema
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        add_changes(batch, path, batch_id)
+        if batch_id % MERGE_EVERY == MERGE_EVERY - 1:
+            merge_changes(spark, path, key, schema, buckets)
+
+    run_stream(df, sink, checkpoint, "update")
+    merge_changes(spark, path, key, schema, buckets)
+    return read_keyed_table(spark, path, key, schema)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """The table at ``path``, or an empty one of ``schema`` when no batch has written it yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    if keyed:
-        return read_keyed_table(spark, path)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
@@ -103,16 +121,11 @@ def stream_latest_statistics(
 ) -> DataFrame:
     """Keep the latest released value per statistic while statistics stream in.
 
-    Each micro-batch emits the keys it changed with their full running values and
-    upserts them into the table at ``out_path``.
+    Each micro-batch emits the keys it changed with their full running values; they become changes of
+    the table at ``out_path``.
     """
     updates = latest_statistics_stream(read_stream(spark, source, OBSERVATION_SCHEMA, max_files))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, out_path, STATISTIC_KEY)
-
-    run_stream(updates, sink, checkpoint, "update")
-    return read_or_empty(spark, out_path, updates.schema, keyed=True)
+    return run_keyed(updates, out_path, STATISTIC_KEY, checkpoint)
 
 
 # ---------------------------------------------------------------- release volume
@@ -126,12 +139,7 @@ def stream_release_volume(
     counts = raw.groupBy(month_start_utc("released_at").alias("release_month"), "commodity_id").agg(
         F.count(F.lit(1)).alias("rows")
     )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        upsert_by_key(batch, out_path, ["release_month", "commodity_id"], buckets=16)
-
-    run_stream(counts, sink, checkpoint, "update")
-    return read_or_empty(spark, out_path, counts.schema, keyed=True)
+    return run_keyed(counts, out_path, ["release_month", "commodity_id"], checkpoint, buckets=16)
 
 
 # ---------------------------------------------------------------- production trends
@@ -146,24 +154,15 @@ def stream_production_trends(
     rel_err: float = 0.01,
     max_files: int | None = None,
 ) -> DataFrame:
-    """Keep the trends table current while statistics stream in.
+    """Keep the trends table at ``trends_path`` current while statistics stream in.
 
-    New clean production rows are stored per micro-batch; after each batch the
-    global band cuts and the summary are recomputed from all stored rows (cuts
-    are global, so every row's band can change) and the trends table replaced.
+    What later batches need of the rows seen so far is kept under ``rows_path`` (see ``streaming.trends``).
     """
     rows = production_series(clean_stream(read_stream(spark, source, OBSERVATION_SCHEMA, max_files)))
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, rows_path, batch_id)
-        stored = read_or_empty(spark, rows_path, rows.schema)
-        replace_table(band_summary(production_bands(stored, rel_err)), trends_path)
-
-    run_stream(rows, sink, checkpoint, "append")
+    table = TrendsTable(spark, rows_path, trends_path, rel_err)
+    run_stream(rows, table.add, checkpoint, "append")
     trends = published_table(spark, trends_path)
-    if trends is None:
-        return replace_table(band_summary(production_bands(spark.createDataFrame([], rows.schema), rel_err)), trends_path)
-    return trends
+    return table.publish(-1, -1) if trends is None else trends
 
 
 # ---------------------------------------------------------------- delivered files
