@@ -7,10 +7,11 @@ the join is left to Spark, which broadcasts it when its measured size allows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainsilo.functions.calendar import cyclical, month_from_name
+from grainsilo.operators.ranking import prefix_sums
 
 
 def expand_to_months(df: DataFrame, month: str = "month") -> DataFrame:
@@ -27,18 +28,16 @@ def cyclical_encode(df: DataFrame, column: str = "month", period: int = 12, digi
 
 def alphabetical_codes(df: DataFrame, column: str, out: str = "code") -> DataFrame:
     """One row per distinct non-null label: its 0-based position in code-point order (int)."""
-    labels = df.where(F.col(column).isNotNull()).select(column).distinct()
-    # One row per distinct label: the ordering window runs over the label table only.
-    order = Window.orderBy(F.col(column).asc())
-    return labels.select(column, (F.row_number().over(order) - 1).cast("int").alias(out))
+    labels = df.where(F.col(column).isNotNull()).select(column).distinct().withColumn("_one", F.lit(1))
+    return prefix_sums(labels, [column], "_one").select(column, F.col("_before").cast("int").alias(out))
 
 
 def frequency_index(df: DataFrame, column: str, out: str = "index", count_col: str = "rows") -> DataFrame:
     """One row per distinct non-null label: row count and 0-based rank by count, most frequent
     first, ties in code-point order; the index is a double like an ML label index."""
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias(count_col))
-    order = Window.orderBy(F.col(count_col).desc(), F.col(column).asc())
-    return counts.select(column, count_col, (F.row_number().over(order) - 1).cast("double").alias(out))
+    ordered = counts.withColumns({"_fewer": -F.col(count_col), "_one": F.lit(1)})
+    return prefix_sums(ordered, ["_fewer", column], "_one").select(column, count_col, F.col("_before").cast("double").alias(out))
 
 
 def add_codes(df: DataFrame, codes: DataFrame, column: str) -> DataFrame:

@@ -7,14 +7,21 @@ Every estimator is seeded, and splits are hash-based, so reruns agree.
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainsilo.operators.features import frequency_index
 from grainsilo.schema import BAND_LABELS
+from grainsilo.sources.sinks import keep, located
 
 
 def assemble_features(columns: list[str], out: str = "features") -> VectorAssembler:
@@ -78,6 +85,40 @@ def band_name(column: str, labels=BAND_LABELS) -> F.Column:
     return F.element_at(F.array(*[F.lit(x) for x in labels]), F.col(column).cast("int") + 1)
 
 
+class TextFeatures:
+    """Numbers for text columns with any number of values: how frequent a value is among the training rows.
+
+    The most frequent value of a column is 0; values not seen in training share the number after the last.  The numbers are tables
+    that are joined to the rows, so no list of values has to fit in one place.  Columns added for a column ``c``: ``c_index``, and
+    ``c_category``, in which all but the ``most - 1`` most frequent values are one.
+    """
+
+    def __init__(self, train: DataFrame, columns: list[str], most: int):
+        self.most = most
+        self.numbers = {c: keep(frequency_index(train, c, f"{c}_index").select(F.col(c).alias("_value"), f"{c}_index")) for c in columns}
+        self.sizes = {c: numbers.count() for c, numbers in self.numbers.items()}
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        for c, numbers in self.numbers.items():
+            index = F.coalesce(f"{c}_index", F.lit(float(self.sizes[c])))
+            rows = rows.join(numbers, F.col(c) == F.col("_value"), "left").drop("_value").withColumn(f"{c}_index", index)
+            rows = rows.withColumn(f"{c}_category", F.least(F.col(f"{c}_index"), F.lit(self.most - 1.0)))
+            kind = {"type": "nominal", "name": f"{c}_category", "num_vals": min(self.most, self.sizes[c] + 1)}
+            rows = rows.withMetadata(f"{c}_category", {"ml_attr": kind})
+        return rows
+
+
+@dataclass
+class TextModel:
+    """A fitted model and the text features that it reads."""
+
+    features: TextFeatures
+    model: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.model.transform(self.features.transform(rows))
+
+
 def forest_classifier(
     train: DataFrame,
     categorical: list[str],
@@ -87,28 +128,35 @@ def forest_classifier(
     seed: int = 42,
     bins: int = 128,
     classes=BAND_LABELS,
-) -> PipelineModel:
-    """Index categorical columns by frequency on the training rows (unseen values kept as an
-    extra index), assemble them with the numeric columns and fit a random-forest classifier.
+) -> TextModel:
+    """A random-forest classifier on text columns, numbered by their frequency in training, and numeric columns.
 
-    A column may have more values than ``bins`` or than there are rows.  The most frequent values are categories, the
+    A text column may have more values than ``bins`` or than there are rows.  The most frequent values are categories, the
     rest share one; beside it the index enters as a number, by which these are told apart too.
     """
-    indexed = [f"{c}_index" for c in categorical]
-    grouped = [f"{c}_category" for c in categorical]
-    indexer = StringIndexer(
-        inputCols=list(categorical), outputCols=indexed, handleInvalid="keep", stringOrderType="frequencyDesc"
-    ).fit(train)
-    most = min(bins, train.count())
-    chosen = ", ".join(f"least(`{i}`, {most - 1}D) AS `{g}`" for i, g in zip(indexed, grouped))
-    categories = SQLTransformer(statement=f"SELECT *, {chosen} FROM __THIS__")
-    rows = categories.transform(indexer.transform(train))
-    for index, group, labels in zip(indexed, grouped, indexer.labelsArray):
-        rows = rows.withMetadata(index, {})
-        rows = rows.withMetadata(group, {"ml_attr": {"type": "nominal", "name": group, "num_vals": min(most, len(labels) + 1)}})
-    rows = rows.withMetadata(label, {"ml_attr": {"type": "nominal", "name": label, "vals": list(classes)}})
+    features = TextFeatures(train, categorical, min(bins, train.count()))
+    rows = features.transform(train).withMetadata(label, {"ml_attr": {"type": "nominal", "name": label, "vals": list(classes)}})
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins
     )
-    model = Pipeline(stages=[assemble_features(grouped + indexed + list(numeric)), forest]).fit(rows)
-    return PipelineModel(stages=[indexer, categories, *model.stages])
+    inputs = [f"{c}_category" for c in categorical] + [f"{c}_index" for c in categorical] + list(numeric)
+    return TextModel(features, Pipeline(stages=[assemble_features(inputs), forest]).fit(rows))
+
+
+def save_model(model: PipelineModel, path: str, **facts: int | str | None) -> str:
+    """Save a fitted pipeline as the newest model under ``path``, with facts such as its seed and training rows; returns its folder."""
+    folder = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(f"{folder}/pipeline")
+    # The facts come last: a model without them was not saved whole.
+    spark = SparkSession.active()
+    spark.createDataFrame([(json.dumps(facts),)], "facts string").coalesce(1).write.parquet(f"{folder}/facts")
+    return folder
+
+
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, dict] | None:
+    """The newest model saved under ``path`` and its facts; None if there is none."""
+    fs, done = located(spark, f"{path}/v*/facts/_SUCCESS")
+    folders = sorted(f.getPath().getParent().getParent().toString() for f in fs.globStatus(done) or [])
+    if not folders:
+        return None
+    return PipelineModel.load(f"{folders[-1]}/pipeline"), json.loads(spark.read.parquet(f"{folders[-1]}/facts").first().facts)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from grainsilo.operators.aggregates import pivot_complete
 from grainsilo.operators.geography import ancestor_pairs
+from grainsilo.operators.models import forest_regressor, load_model, save_model
 from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
-from grainsilo.schema import ANNUAL_FREQUENCY_ID, MAIN_GRAINS
-from grainsilo.sources import read_table
+from grainsilo.schema import ANNUAL_FREQUENCY_ID, DEFAULT_SEED, MAIN_GRAINS
+from grainsilo.sources import keep, output_root, read_table
 
 # Base units of the conversion table.
 THOUSAND_TONS_ID = 3
@@ -108,7 +109,8 @@ def unit_normalised_balance(spark: SparkSession, base_dir: str, commodities=MAIN
         .groupBy("geography_id", *figure, "commodity", "category")
         .agg(F.max(F.struct("released_at", "amount")).getField("amount").alias("amount"))
     )
-    enclosing = ancestor_pairs(read_table(spark, base_dir, "geographies"), level=None).distinct()
+    pairs = ancestor_pairs(read_table(spark, base_dir, "geographies"), level=None)
+    enclosing = pairs.where(F.col("geography_id") != F.col("ancestor_id")).distinct()
     reported = rows.select(F.col("geography_id").alias("ancestor_id"), *figure)
     covered = (
         rows.select("geography_id", *figure)
@@ -122,6 +124,35 @@ def unit_normalised_balance(spark: SparkSession, base_dir: str, commodities=MAIN
     )
 
 
+USE_FEATURES = ["year", "production", "commodity_id"]
+
+
+def missing_use_of(sheet: DataFrame, saved: str, seed: int = DEFAULT_SEED, trees: int = 100, train: bool = True) -> DataFrame:
+    """Estimated domestic use, in 1,000 metric tons, of the rows of a balance sheet that have production but no use.
+
+    A random forest learns from the rows where use is known.  It is saved under ``saved`` with its seed and number of training rows, and
+    every estimate comes from the saved model; with ``train=False`` from the one saved before.  Without a model there are no estimates.
+    """
+    spark, key = sheet.sparkSession, ["geography_id", "commodity_id", "year", "period_id", "production"]
+    rows = keep(sheet.where(F.col("production").isNotNull()).select(*key, "domestic_use"))
+    known = rows.where(F.col("domestic_use").isNotNull())
+    learnt = known.count() if train else 0
+    if learnt:
+        save_model(forest_regressor(known, USE_FEATURES, "domestic_use", trees, seed), saved, seed=seed, training_rows=learnt)
+    model = load_model(spark, saved) if learnt or not train else None
+    unknown = rows.where(F.col("domestic_use").isNull()).select(*key)
+    if model is None:
+        return unknown.withColumn("estimated_use", F.lit(None).cast("double")).limit(0)
+    return model[0].transform(unknown).select(*key, F.col("prediction").alias("estimated_use"))
+
+
+def missing_use_estimates(spark: SparkSession, base_dir: str, seed: int = DEFAULT_SEED, trees: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Yearly domestic use of the main grains where an area published its production but not its use, from a saved model."""
+    grains = read_table(spark, base_dir, "commodities").where(F.col("commodity").isin(list(MAIN_GRAINS))).select("commodity_id").distinct()
+    sheet = supply_and_use(spark, base_dir).where(F.col("frequency_id") == ANNUAL_FREQUENCY_ID).join(grains, "commodity_id", "left_semi")
+    return missing_use_of(sheet, f"{out_dir or output_root(spark, base_dir)}/use_model", seed, trees)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _NORMALISED_CTE_SQL = f"""{CLEAN_CTE_SQL},

@@ -12,6 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,11 +50,12 @@ def price_model_run(
     seed: int = DEFAULT_SEED,
     rounds: int = 100,
     keyed: bool = False,
+    save_to: str | None = None,
 ) -> ModelRun:
     """Fit the boosted price model and forecast every month of the year after ``as_of``.
 
     ``keyed=False`` holds out exactly a fifth of the rows (rounded up);
-    ``keyed=True`` holds out about a fifth of the (year, commodity) keys.
+    ``keyed=True`` holds out about a fifth of the (year, commodity) keys.  The fitted model is saved under ``save_to``.
     """
     # The price history is small: keep it, so that codes, copies and grid do not read the raw table again.
     history = cut_lineage(selection.price_series(clean))
@@ -70,11 +72,28 @@ def price_model_run(
         nothing = features.forecast_grid(training, as_of).select(*FORECAST_COLUMNS, F.lit(None).cast("double").alias("predicted_price"))
         return ModelRun(nothing.limit(0), metrics.regression_metrics(held_out, "amount", "prediction"), held_out)
     model = models.boosted_regressor(train, PRICE_FEATURES, "amount", rounds, seed)
+    if save_to:
+        models.save_model(model, save_to, seed=seed, training_rows=train.count(), last_year=train.agg(F.max("year")).first()[0])
     held_out = model.transform(test).select(*test.columns, F.col("prediction"))
     scores = metrics.regression_metrics(held_out, "amount", "prediction")
+    return ModelRun(priced_grid(model, training, as_of), scores, held_out)
+
+
+def priced_grid(model: PipelineModel, training: DataFrame, as_of: str) -> DataFrame:
+    """The model's price of every grain in ``training`` for every month of the year after ``as_of``."""
     grid = features.forecast_grid(training, as_of)
-    forecast = model.transform(grid).select(*FORECAST_COLUMNS, F.col("prediction").alias("predicted_price"))
-    return ModelRun(forecast, scores, held_out)
+    return model.transform(grid).select(*FORECAST_COLUMNS, F.col("prediction").alias("predicted_price"))
+
+
+def forecast_from_saved(clean: DataFrame, saved: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The price forecast of the newest model saved under ``saved``, without training.
+
+    ``clean`` gives the grains with a price history and their codes.
+    """
+    found = models.load_model(clean.sparkSession, saved)
+    if found is None:
+        raise FileNotFoundError(f"no price model under {saved}")
+    return priced_grid(found[0], price_training_set_of(clean), as_of)
 
 
 def price_training_set(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,9 +125,9 @@ def price_forecast(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Publish the monthly price forecast of the main grains for the year after ``as_of``
-    (table ``forecast``) and its held-out scores (table ``price_metrics``)."""
+    (table ``forecast``), its held-out scores (table ``price_metrics``) and the fitted model (``price_model``)."""
     out = out_dir or output_root(spark, base_dir)
-    run = price_model_run(clean_table(spark, base_dir), as_of, seed, rounds)
+    run = price_model_run(clean_table(spark, base_dir), as_of, seed, rounds, save_to=f"{out}/price_model")
     replace_table(run.scores, f"{out}/price_metrics")
     return replace_table(run.output, f"{out}/forecast")
 
@@ -183,10 +202,12 @@ def demand_model_run(clean: DataFrame, seed: int = DEFAULT_SEED, trees: int = 10
     training = cut_lineage(ranking.keyed_split(demand_training_set_of(clean), ["year", "commodity"], 0.2, seed))
     train = training.where(~F.col("is_test"))
     test = training.where(F.col("is_test"))
-    model = models.forest_regressor(train, DEMAND_FEATURES, "demand", trees, seed)
-    held_out = model.transform(test).select(
-        "year", "commodity", "production", "demand", F.col("prediction").alias("predicted_demand")
-    )
+    columns = ["year", "commodity", "production", "demand"]
+    if train.isEmpty():
+        held_out = test.select(*columns, F.lit(None).cast("double").alias("predicted_demand")).limit(0)
+    else:
+        model = models.forest_regressor(train, DEMAND_FEATURES, "demand", trees, seed)
+        held_out = model.transform(test).select(*columns, F.col("prediction").alias("predicted_demand"))
     return ModelRun(held_out, metrics.regression_metrics(held_out, "demand", "predicted_demand"), held_out)
 
 
@@ -223,11 +244,12 @@ def production_level_run(
     split = cut_lineage(keyed)
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
-    model = models.forest_classifier(train, BAND_CATEGORICAL, ["year"], "_label", trees, seed)
-    held_out = model.transform(test).select(
-        "year", "commodity_group", "geography", "period", "amount", "band",
-        models.band_name("prediction").alias("predicted_band"),
-    )
+    columns = ["year", "commodity_group", "geography", "period", "amount", "band"]
+    if train.isEmpty():
+        held_out = test.select(*columns, F.lit(None).cast("string").alias("predicted_band")).limit(0)
+    else:
+        model = models.forest_classifier(train, BAND_CATEGORICAL, ["year"], "_label", trees, seed)
+        held_out = model.transform(test).select(*columns, models.band_name("prediction").alias("predicted_band"))
     return ModelRun(held_out, metrics.classification_metrics(held_out, "band", "predicted_band"), held_out)
 
 

@@ -76,8 +76,8 @@ def located(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as the newest version of the table at ``path`` and return that version.
+def write_version(df: DataFrame, path: str) -> str:
+    """Write ``df`` as the newest version of the table at ``path`` and return the version's folder.
 
     Every version has its own folder and earlier ones stay: results that read them remain valid, and after a
     crash the last complete version is still the current one.  ``remove_replaced`` removes old ones.
@@ -85,20 +85,25 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     version = f"{path}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     _written.add(version)
     df.write.parquet(version)
-    return df.sparkSession.read.schema(df.schema).parquet(version)
+    return version
+
+
+def replace_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the newest version of the table at ``path`` and return that version."""
+    return df.sparkSession.read.parquet(write_version(df, path))
 
 
-# Versions that this process wrote: the only folders that it may remove.
+# Versions that this process wrote: all that it may remove.
 _written: set[str] = set()
 
 
-def remove_version(spark: SparkSession, version: str) -> bool:
-    """Remove a version's folder if this process wrote it; says whether it did."""
-    if version not in _written:
+def remove_written(spark: SparkSession, path: str) -> bool:
+    """Remove a version's folder or file if this process wrote it; says whether it did."""
+    if path not in _written:
         return False
-    fs, folder = located(spark, version)
-    fs.delete(folder, True)
-    _written.discard(version)
+    fs, place = located(spark, path)
+    fs.delete(place, True)
+    _written.discard(path)
     return True
 
 
@@ -110,7 +115,7 @@ def remove_replaced(spark: SparkSession, path: str, seconds: float) -> list[str]
     own = sorted(v for v in _written if v.rpartition("/")[0] == path)
     written_at = [int(v.rpartition("/v")[2].split("-")[0]) for v in own]
     old = [v for v, replaced in zip(own, written_at[1:]) if time.time_ns() - replaced >= seconds * 1e9]
-    return [v for v in old if remove_version(spark, v)]
+    return [v for v in old if remove_written(spark, v)]
 
 
 def published_table(spark: SparkSession, path: str) -> DataFrame | None:
