@@ -16,7 +16,9 @@ from grainsilo.plans.cleaning import clean_table
 from grainsilo.plans.delivery import delivery_reconciliation, malformed_lines_by_file
 from grainsilo.schema import STATISTIC_KEY
 from grainsilo.sources.delivered import classify_lines, csv_scan, parsed_rows
-from grainsilo.streaming import jobs
+from grainsilo.sources.sinks import published_table
+from grainsilo.streaming import jobs, tables
+from grainsilo.streaming.trends import TrendsTable
 
 HEADER = ",".join(
     "group_id group_desc commodity_group_id commodity_group geography_id geography commodity_id commodity "
@@ -190,3 +192,47 @@ def test_csv_scan_keeps_every_value(spark):
     got = csv_scan(spark, folder, "id int, said string, released_at timestamp").collect()
     assert sorted((r.id, r.said is None, r.said or "") for r in got) == sorted(2 * [(i, t is None, t or "") for i, t in enumerate(texts)])
     assert {r.released_at.astimezone(dt.timezone.utc) for r in got} == {released}
+
+
+def test_changes_are_merged_once_a_run(spark, tmp_path, monkeypatch):
+    merges = []
+    whole = tables.upsert_by_key
+    monkeypatch.setattr(tables, "upsert_by_key", lambda *args: merges.append(args[1]) or whole(*args))
+    path, key = str(tmp_path), ["k"]
+    batches = [[(1, 10.0), (2, 20.0)], [(2, 21.0)], [], [(3, 30.0), (1, None)]]
+    make = lambda rows: spark.createDataFrame(rows, "k int, v double")
+    schema = make([]).schema
+    read = lambda: {r.k: r.v for r in tables.read_keyed_table(spark, path, key, schema).collect()}
+    for i, rows in enumerate(batches):
+        tables.add_changes(make(rows), path, i)
+        tables.add_changes(make(rows), path, i)  # a repeated batch
+    assert read() == {1: None, 2: 21.0, 3: 30.0} and not merges
+    for _ in range(2):
+        tables.merge_changes(spark, path, key, schema, 4)
+        assert read() == {1: None, 2: 21.0, 3: 30.0} and len(merges) == 1
+    tables.add_changes(make([(2, 22.0), (4, 40.0)]), path, 4)
+    assert read() == {1: None, 2: 22.0, 3: 30.0, 4: 40.0}
+
+
+def test_trends_count_only_new_rows_while_the_cuts_hold(spark, tmp_path):
+    # Made-up amounts: three batches alike, then one that is far higher.
+    table = TrendsTable(spark, str(tmp_path / "state"), str(tmp_path / "trends"), 0.02)
+    seen = []
+    for i, shift in enumerate((0, 0, 0, 10_000)):
+        batch = spark.range(2000).select(
+            F.lit(2000 + i).cast("int").alias("year"), F.lit("Corn").alias("commodity_group"), F.concat(F.lit("area "), F.col("id") % 3).alias("geography"),
+            F.lit("Year").alias("period"), ((F.col("id") * 7919 + i) % 2000 + shift).cast("double").alias("amount"),
+        )
+        for _ in range(2):  # a repeated batch changes nothing
+            table.add(batch, i)
+        seen += [(r.year, r.geography, r.amount) for r in batch.collect()]
+        cuts = spark.read.parquet(str(tmp_path / "state" / "cuts")).where(F.col("batch_id") == i).first()
+        assert cuts.since == (0 if i < 3 else 3)
+        for cut, p in ((cuts.low_cut, 0.33), (cuts.high_cut, 0.66)):
+            assert abs(sum(a <= cut for _, _, a in seen) / len(seen) - p) <= 0.02
+        found = {(r.year, r.region): r for r in published_table(spark, str(tmp_path / "trends")).collect()}
+        for year, area in {s[:2] for s in seen}:
+            own, r = [a for y, g, a in seen if (y, g) == (year, area)], found.pop((year, area))
+            assert (r.high_count, r.low_count) == (sum(a > cuts.high_cut for a in own), sum(a <= cuts.low_cut for a in own))
+            assert abs(r.avg_production - sum(own) / len(own)) < 1e-6
+        assert not found
