@@ -4,11 +4,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from grainsilo.sources.sinks import checkpoint_root
+from grainsilo.sources.sinks import checkpoint_root, located
+
+
+# Spark then removes the shuffle files of a query once the query has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def _write(df: DataFrame) -> str:
+    spark = df.sparkSession
+    path, before = f"{checkpoint_root(spark)}/text-{uuid.uuid4().hex}", spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return path
 
 
 def store(df: DataFrame) -> DataFrame:
@@ -18,14 +34,23 @@ def store(df: DataFrame) -> DataFrame:
     loss of an executor.  The folder is new for each call and is removed when the session's
     JVM ends.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_root(spark)}/text-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
-    where = spark._jvm.org.apache.hadoop.fs.Path(path)
-    where.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(where)
+    spark, path = df.sparkSession, _write(df)
+    fs, folder = located(spark, path)
+    fs.deleteOnExit(folder)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """Like ``store`` for large rows that are needed for one step only: the folder is removed when the ``with`` block ends."""
+    spark, path = df.sparkSession, _write(df)
+    try:
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        fs, folder = located(spark, path)
+        fs.delete(folder, True)
+
+
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, rows: int = 1000
 ) -> DataFrame:

@@ -12,7 +12,9 @@ from functools import lru_cache
 
 # A text is cut before each space that a visible character follows.
 _CUT = re.compile(r"(?= \S)")
-LARGEST_CACHE = 1_500_000
+# So many words are kept, each of so many characters at most: about 80 MB.
+LARGEST_CACHE = 400_000
+LONGEST_WORD = 40
 
 
 class WordEncoder(dict):
@@ -31,7 +33,8 @@ class WordEncoder(dict):
             raise ValueError("no cut precedes this part of the text")
         stem = word.rstrip(self.marks) if self.marks else word
         ids = self[stem] + self.encode_marks(word[len(stem):]) if stem != word and stem.isalpha() else self.encode(" " + word)
-        self[word] = ids
+        if len(word) <= LONGEST_WORD:
+            self[word] = ids
         return ids
 
     def text_ids(self, text: str) -> bytes:
