@@ -1,9 +1,11 @@
 """Pack documents into token sequences whose sources keep their target proportions throughout.
 
-Each source is a queue of tokens, served by deficit round-robin.  In every round (a window of
-``window`` tokens) a source is credited its share, serves the whole tokens of its credit and carries the rest.  After w
-rounds it has thus served ``floor(w * quantum)`` tokens, or all it has.  Any task can work out where a token
-goes from the sources' totals alone, so deficits carry across windows and partitions without passing state on.
+Each source is a queue of documents, served by deficit round-robin.  In every round (a window of ``window`` tokens) a source is
+credited its share.  It serves the next document once its credit covers half of it and carries the rest, credit or debt, so a small source waits
+some rounds and then serves a whole document, as often early as late.  Documents longer than a 32nd of a window are served in parts of that size.
+
+The round of a document follows from the tokens before it in its source alone, and its place from the tokens of earlier rounds.
+Both are sums over a distributed table, so deficits carry across windows and partitions without passing state on.
 
 Windows follow each other without a gap and are cut every ``length`` tokens, so sequences are full.  What is left at
 the end is cut into sequences whose lengths are powers of two, which need no padding.
@@ -28,11 +30,12 @@ from tokenizers import Tokenizer
 
 from grainsilo.llm.common import store, texts
 from grainsilo.llm.words import WordEncoder
+from grainsilo.operators.ranking import prefix_sums
 from grainsilo.sources.tables import read_table
 
-# So many sources, those with most tokens, have a queue of their own; the others share one.
-OWN_QUEUES = 255
 BATCH = 500
+# A window holds at least so many servings.
+SERVINGS = 32
 
 
 # How byte-level vocabularies write bytes: printable ones as they are, the others from U+0100 on.
@@ -64,14 +67,15 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, text_col: str, source_col: str) -> DataFrame:
-    """(doc_id, source, ids, n, chunk, before): each whole text's ids, and its place in its source's queue.
+    """(doc_id, source, ids, n, chunk, row, before): each whole text's ids, and its place in its source's queue.
 
-    ``before`` counts the source's tokens earlier in the same task's rows (the chunk).
+    ``row`` numbers the rows of one task (the chunk); ``before`` counts the source's tokens in its earlier rows.
     """
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, chunk, served = word_encoder(tokenizer_path), TaskContext.get().partitionId(), {}
+        row = 0
         for whole in batches:
             for start in range(0, whole.num_rows, BATCH):
                 batch = whole.slice(start, BATCH)
@@ -81,52 +85,58 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: str, tex
                 for source, x in zip(sources, ids):
                     before.append(served.get(source, 0))
                     served[source] = before[-1] + len(x) // 4
-                columns = [batch.column(0), pa.array(sources), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([chunk] * len(ids), pa.int32()), pa.array(before, pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "ids", "n", "chunk", "before"])
+                columns = [batch.column(0), pa.array(sources), pa.array(ids, pa.binary()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([chunk] * len(ids), pa.int32()), pa.array(range(row, row + len(ids)), pa.int64()), pa.array(before, pa.int64())]
+                row += len(ids)
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "source", "ids", "n", "chunk", "row", "before"])
 
     chosen = docs.select(F.col(id_col).cast("long"), F.col(text_col).cast("string"), F.col(source_col).cast("string"))
-    return chosen.mapInArrow(run, "doc_id long, source string, ids binary, n long, chunk int, before long")
-
-
-class Rounds:
-    """Where deficit round-robin puts the tokens of each queue.
-
-    ``quanta`` are tokens a round as whole multiples of ``1 / unit``; ``totals`` are the queues' tokens.
-    """
-
-    def __init__(self, totals: list[int], quanta: list[int], unit: int, length: int):
-        self.totals, self.quanta, self.unit, self.length = totals, quanta, unit, length
-        self.served = lru_cache(maxsize=256)(self._served)
-        self.all = sum(totals)
-        self.full = self.all // length * length
-        tail = [1 << b for b in reversed(range(length.bit_length())) if (self.all - self.full) >> b & 1]
-        self.starts = [self.full, *accumulate(tail, initial=self.full)][1:]
-
-    def _served(self, w: int) -> tuple[list[int], list[int]]:
-        """Tokens that each queue has served before round w, and their running sums."""
-        counts = [min(t, w * q // self.unit) for t, q in zip(self.totals, self.quanta)]
-        return counts, [0, *accumulate(counts)]
-
-    def sequence(self, place: int) -> tuple[int, int, int]:
-        """Sequence, offset in it and tokens up to its end, for a place in the stream of all windows."""
-        if place < self.full:
-            return place // self.length, place % self.length, self.length - place % self.length
-        k = bisect_right(self.starts, place) - 1
-        return self.full // self.length + k, place - self.starts[k], self.starts[k + 1] - place
-
-    def pieces(self, queue: int, start: int, end: int) -> Iterator[tuple[int, int, int, int]]:
-        """(tokens of the queue before the piece, length, sequence, offset) for the queue's tokens start to end."""
-        w = start * self.unit // self.quanta[queue]
-        while start < end:
-            (now, sums), (later, later_sums) = self.served(w), self.served(w + 1)
-            stop = min(end, later[queue])
-            place = later_sums[queue] + sums[-1] - sums[queue] + start - now[queue]
-            while start < stop:
-                sequence, offset, room = self.sequence(place)
-                n = min(room, stop - start)
-                yield start, n, sequence, offset
-                start, place = start + n, place + n
-            w += 1
+    return chosen.mapInArrow(run, "doc_id long, source string, ids binary, n long, chunk int, row long, before long")
+
+
+class Sequences:
+    """How the stream of all windows, of ``total`` tokens, is cut."""
+
+    def __init__(self, total: int, length: int):
+        self.length, self.full = length, total // length * length
+        tail = [1 << b for b in reversed(range(length.bit_length())) if (total - self.full) >> b & 1]
+        self.starts = [*accumulate(tail, initial=self.full)]
+
+    def pieces(self, place: int, n: int) -> Iterator[tuple[int, int, int, int]]:
+        """(tokens before the piece, length, sequence, offset) for ``n`` tokens from ``place`` on."""
+        done = 0
+        while done < n:
+            if place < self.full:
+                sequence, offset = divmod(place, self.length)
+                room = self.length - offset
+            else:
+                k = bisect_right(self.starts, place) - 1
+                sequence, offset, room = self.full // self.length + k, place - self.starts[k], self.starts[k + 1] - place
+            some = min(room, n - done)
+            yield done, some, sequence, offset
+            done, place = done + some, place + some
+
+
+def served(tokens: DataFrame, window: int, shares: dict[str, float] | None) -> DataFrame:
+    """(chunk, row, start, size, place): where each serving of a document begins in the stream of all windows."""
+    servings = tokens.select("chunk", "row", "source", "n", "before").withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.lit(max(1, window // SERVINGS)).cast("long"))))
+    servings = servings.withColumn("size", F.least(F.lit(max(1, window // SERVINGS)), F.col("n") - F.col("start")))
+    parts = tokens.groupBy("chunk", "source").agg(F.sum("n").alias("n"))
+    share = F.col("total").cast("double")
+    if shares:
+        share = F.coalesce(F.create_map(*[F.lit(x) for name in shares for x in (name, float(shares[name]))])[F.col("source")], F.lit(float(min(shares.values()))))
+    sources = parts.groupBy("source").agg(F.sum("n").alias("total")).withColumn("share", share)
+    whole = sources.agg(F.sum("share")).first()[0]
+    earlier = Window.partitionBy("source").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)  # one row a chunk
+    queues = parts.withColumn("base", F.coalesce(F.sum("n").over(earlier), F.lit(0))).drop("n").join(sources, "source")
+    queues = store(queues.select("chunk", "source", "base", (F.col("share") / F.lit(whole) * window).alias("credit")))
+
+    through = F.col("base") + F.col("before") + F.col("start") + F.col("size")
+    servings = servings.join(queues, ["chunk", "source"]).withColumn("through", through).withColumn("round", F.ceil((F.col("through") - F.col("size") / 2) / F.col("credit")))
+    # A round serves about one window of tokens, so its servings fit in a task.
+    inside = Window.partitionBy("round").orderBy("source", "through").rowsBetween(Window.unboundedPreceding, -1)
+    rounds = prefix_sums(servings.groupBy("round").agg(F.sum("size").alias("tokens")), ["round"], "tokens").select("round", "_before")
+    placed = servings.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0))).join(rounds, "round")
+    return placed.select("chunk", "row", "start", "size", (F.col("_before") + F.col("inside")).alias("place"))
 
 
 def pack(
@@ -141,41 +151,24 @@ def pack(
     and an empty table gives no rows.  ``length`` is a power of two.  The tokenizer file must be on every machine.
     """
     tokens = store(tokenise(docs, tokenizer_path, end_id, id_col, text_col, source_col))
-    parts = tokens.groupBy("chunk", "source").agg(F.sum("n").alias("n"))
-    by_source = parts.groupBy("source").agg(F.sum("n").alias("n"))
-    largest = {r.source: (i, r.n) for i, r in enumerate(by_source.orderBy(F.desc("n"), "source").limit(OWN_QUEUES).collect())}
-    total = by_source.agg(F.sum("n")).first()[0] or 0
-    names, totals = list(largest), [n for _, n in largest.values()]
-    if total > sum(totals):
-        names, totals = [*names, None], [*totals, total - sum(totals)]
-    if shares:
-        unit = 1_000_000
-        given = [shares.get(name, min(shares.values())) for name in names]
-        quanta = [max(1, round(window * unit * g / sum(given))) for g in given]
-    else:
-        quanta, unit = [window * n for n in totals], max(1, total)
-    rounds = (totals, quanta, unit, length)
-
-    numbers = F.create_map(*[F.lit(x) for name, (i, _) in largest.items() for x in (name, i)]) if largest else F.create_map(F.lit(""), F.lit(0))
-    queue = F.coalesce(numbers[F.col("source")], F.lit(OWN_QUEUES))
-    earlier = Window.partitionBy("queue").orderBy("chunk", "source").rowsBetween(Window.unboundedPreceding, -1)
-    places = store(parts.withColumn("queue", queue).select("chunk", "source", "queue", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base")))
+    total = tokens.agg(F.sum("n")).first()[0] or 0
+    places = served(tokens, window, shares).groupBy("chunk", "row").agg(F.collect_list(F.struct("start", "size", "place")).alias("servings"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plan = Rounds(*rounds)
+        sequences = Sequences(total, length)
         for whole in batches:
             for first in range(0, whole.num_rows, BATCH):
                 rows = []
                 for r in whole.slice(first, BATCH).to_pylist():
-                    begin = r["base"] + r["before"]
-                    for at, n, sequence, offset in plan.pieces(r["queue"], begin, begin + r["n"]):
-                        start = at - begin
-                        rows.append((r["doc_id"], r["source"], start, n, r["ids"][4 * start : 4 * (start + n)], r["n"], sequence, offset))
-                if rows:
-                    kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-                    yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], PIECE_COLUMNS)
-
-    return tokens.join(places, ["chunk", "source"]).mapInArrow(run, ", ".join(f"{c} {k}" for c, k in zip(PIECE_COLUMNS, PIECE_TYPES)))
+                    for s in r["servings"]:
+                        for done, n, sequence, offset in sequences.pieces(s["place"], s["size"]):
+                            start = s["start"] + done
+                            rows.append((r["doc_id"], r["source"], start, n, r["ids"][4 * start : 4 * (start + n)], r["n"], sequence, offset))
+                kinds = (pa.int64(), pa.string(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], PIECE_COLUMNS)
+
+    packed = tokens.select("chunk", "row", "doc_id", "source", "ids", "n").join(places, ["chunk", "row"])
+    return packed.mapInArrow(run, ", ".join(f"{c} {k}" for c, k in zip(PIECE_COLUMNS, PIECE_TYPES)))
 
 
 PIECE_COLUMNS = ["doc_id", "source", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

@@ -70,8 +70,19 @@ def test_pieces(spark, tokenizer):
     assert packing.pack(table.limit(0), PATH).count() == 0
 
 
-def test_more_sources_than_queues(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "OWN_QUEUES", 2)
+def test_small_sources_keep_documents_whole(spark, tokenizer):
+    """A document of a tiny source is not spread over all sequences, and each of very many sources keeps its own share."""
+    docs = [(0, "grain " * 600, "tiny")] + [(i, "grain " * 60, f"s{i % 1000}") for i in range(1, 20_001)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    rows = packing.pack(table, PATH).select("doc_id", "source", "length", "sequence_id").collect()
+    assert sum(r.doc_id == 0 for r in rows) <= 2
+    last, halves = max(r.sequence_id for r in rows), defaultdict(Counter)
+    for r in rows:
+        halves[r.source][r.sequence_id > last / 2] += r.length
+    assert all(abs(h[True] - h[False]) <= 4 * 61 for source, h in halves.items() if source != "tiny")
+
+
+def test_many_small_windows(spark, tokenizer):
     docs = [(i, "grain " * (i % 17), f"s{i % 9}") for i in range(90)]
     check(packing.pack(spark.createDataFrame(docs, "doc_id long, text string, source string"), PATH, length=32, window=100).collect(), docs, tokenizer, 32)
 
