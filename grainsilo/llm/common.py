@@ -12,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from grainsilo.sources.sinks import checkpoint_root, located
 
 
-# Spark then removes the shuffle files of a query once the query has ended.
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While rows are written: Spark removes the shuffle files of a query once the query has ended, and passes long texts to
+# Python in small batches, whose memory neither side gives back.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxRecordsPerBatch": "2000"}
 
 
 def _write(df: DataFrame) -> str:
     spark = df.sparkSession
-    path, before = f"{checkpoint_root(spark)}/text-{uuid.uuid4().hex}", spark.conf.get(_CLEANUP)
-    spark.conf.set(_CLEANUP, "true")
+    path, before = f"{checkpoint_root(spark)}/text-{uuid.uuid4().hex}", {name: spark.conf.get(name) for name in _SETTINGS}
     try:
+        for name, value in _SETTINGS.items():
+            spark.conf.set(name, value)
         df.write.option("compression", "zstd").parquet(path)
     finally:
-        spark.conf.set(_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return path
 
 
@@ -59,6 +62,7 @@ def map_batches(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, rows):
+                pa.default_memory_pool().release_unused()
                 made = function(batch.slice(start, rows))
                 if made is not None and made.num_rows:
                     yield made
@@ -67,7 +71,8 @@ def map_batches(
 
 
 def texts(column: pa.Array) -> list[str]:
-    """The column as Python strings; a null text is empty."""
+    """The column as Python strings; a null text is empty.  Memory of earlier batches goes back to the system."""
+    pa.default_memory_pool().release_unused()
     return [t or "" for t in column.to_pylist()]
 
 
