@@ -77,3 +77,24 @@ def amount_text_profile(raw: DataFrame, amount: str = "amount") -> DataFrame:
         .groupBy(strip_white(amount).alias("amount_text"))
         .agg(F.count(F.lit(1)).alias("rows"))
     )
+
+
+def with_canonical_texts(raw: DataFrame, texts: dict[str, DataFrame], unlisted: list[tuple[str, str]]) -> DataFrame:
+    """Raw rows whose texts come from their ids.
+
+    ``texts`` gives for an id column the table of its canonical texts, one row an id; a row whose id is not listed keeps its own.
+    Each (id column, text column) in ``unlisted`` has no such table: the text, without outer spaces, that most rows of an id have is
+    taken, of equally frequent ones the first by code point.
+    """
+    columns, listed = raw.columns, dict(texts)
+    for id_col, text_col in unlisted:
+        counts = raw.where(F.col(text_col).isNotNull()).groupBy(id_col, trim_spaces(text_col).alias(text_col)).agg((-F.count("*")).alias("_n"))
+        listed[id_col] = counts.groupBy(id_col).agg(F.min_by(text_col, F.struct("_n", text_col)).alias(text_col))
+    for id_col, table in listed.items():
+        canonical = table.select(F.col(id_col), F.struct(*[c for c in table.columns if c != id_col]).alias("_texts"))
+        raw = raw.join(canonical, id_col, "left")
+        for c in table.columns:
+            if c != id_col:
+                raw = raw.withColumn(c, F.when(F.col("_texts").isNotNull(), F.col("_texts")[c]).otherwise(F.col(c)))
+        raw = raw.drop("_texts")
+    return raw.select(columns)

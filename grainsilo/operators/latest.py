@@ -10,7 +10,7 @@ task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainsilo.functions.ordering import earliest_first, latest_first
@@ -80,3 +80,17 @@ def revision_history(clean: DataFrame, key: list[str] | None = None) -> DataFram
         (-F.col("_first.neg_amount")).alias("first_amount"),
         F.col("_last.amount").alias("last_amount"),
     )
+
+
+def validity_periods(clean: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """From when to when each published amount was the valid one: key, amount, valid_from, valid_to (null: still valid).
+
+    Rows of a key released at the same time are one release, of their largest amount.  Releases in a row that repeat the amount are one
+    period; an amount that returns after another one begins a new period.
+    """
+    key = list(key or STATISTIC_KEY)
+    releases = clean.groupBy(*key, "released_at").agg(F.max("amount").alias("amount"))
+    order = Window.partitionBy(*key).orderBy("released_at")
+    before = F.lag(F.struct("amount")).over(order)
+    changed = releases.withColumn("_before", before).where(F.col("_before").isNull() | ~F.col("_before.amount").eqNullSafe(F.col("amount")))
+    return changed.select(*key, "amount", F.col("released_at").alias("valid_from"), F.lead("released_at").over(order).alias("valid_to"))

@@ -9,14 +9,17 @@ from grainsilo.operators.aggregates import pivot_complete
 from grainsilo.operators.geography import ancestor_pairs
 from grainsilo.operators.models import forest_regressor, load_model, save_model
 from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
-from grainsilo.schema import ANNUAL_FREQUENCY_ID, DEFAULT_SEED, MAIN_GRAINS
+from grainsilo.schema import ANNUAL_FREQUENCY_ID, DEFAULT_AS_OF, DEFAULT_SEED, MAIN_GRAINS
 from grainsilo.sources import keep, output_root, read_table
 
 # Base units of the conversion table.
 THOUSAND_TONS_ID = 3
+THOUSAND_ACRES_ID = 7
 TONS_PER_ACRE_ID = 9
+METRIC_TONS_A_SHORT_TON = 0.90718474
 
 YIELD_ATTRIBUTE_ID = 14
+HARVESTED_ATTRIBUTE_ID = 13
 
 # Columns of a balance sheet and the attribute ids that fill them.
 BALANCE_ATTRIBUTES = {
@@ -153,6 +156,55 @@ def missing_use_estimates(spark: SparkSession, base_dir: str, seed: int = DEFAUL
     return missing_use_of(sheet, f"{out_dir or output_root(spark, base_dir)}/use_model", seed, trees)
 
 
+SERIES = ["geography_id", "commodity_id", "attribute_id", "frequency_id", "period_id", "base_unit_id"]
+
+
+def suspect_figures_of(figures: DataFrame) -> DataFrame:
+    """Figures that differ in sign from the median of their neighbours in the series, or 100 times in size.
+
+    Neighbours are the three figures before and the three after in year order.  Figures with fewer than three neighbours, and those
+    where the figure or the median is 0, are never suspect.
+    """
+    order = Window.partitionBy(*SERIES).orderBy("year")
+    near = F.array_compact(F.array(*[f("amount", i).over(order) for f in (F.lag, F.lead) for i in (1, 2, 3)]))
+    middle = F.floor(F.size("_near") / 2).cast("int")
+    median = F.when(F.size("_near") % 2 == 1, F.get("_near", middle)).otherwise((F.get("_near", middle - 1) + F.get("_near", middle)) / 2)
+    compared = figures.withColumn("_near", F.array_sort(near)).where(F.size("_near") >= 3).withColumn("expected", median)
+    size, usual = F.abs("amount"), F.abs("expected")
+    reason = F.when(F.signum("amount") != F.signum("expected"), "sign").when((size >= 100 * usual) | (usual >= 100 * size), "scale")
+    known = compared.where((F.col("amount") != 0) & (F.col("expected") != 0)).withColumn("reason", reason)
+    return known.where(F.col("reason").isNotNull()).select(*SERIES, "year", "amount", "expected", "reason")
+
+
+def suspect_figures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Published figures that are probably mistakes, such as a wrong unit or sign."""
+    return suspect_figures_of(normalised_statistics(spark, base_dir))
+
+
+def production_outlook(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Expected harvest of every area and commodity in the year after ``as_of``: trend yield times the acreage harvested last.
+
+    The trend is the straight line through all yields; at least three different years are needed.
+    """
+    year = int(as_of[:4])
+    rows = normalised_statistics(spark, base_dir).where((F.col("frequency_id") == ANNUAL_FREQUENCY_ID) & (F.col("year") <= year))
+    of = lambda attribute, unit, value: F.when((F.col("attribute_id") == attribute) & (F.col("base_unit_id") == unit), value)
+    latest = lambda attribute, unit: F.max(of(attribute, unit, F.struct("year", "released_at", "amount")))
+    yields, years = (of(YIELD_ATTRIBUTE_ID, TONS_PER_ACRE_ID, F.col(c)) for c in ("amount", "year"))
+    areas = rows.groupBy("geography_id", "commodity_id").agg(
+        F.count_distinct(years).alias("years"),
+        (F.avg(yields) + F.regr_slope(yields, years) * (year + 1 - F.avg(years))).alias("line"),
+        latest(HARVESTED_ATTRIBUTE_ID, THOUSAND_ACRES_ID).alias("acres"),
+        latest(BALANCE_ATTRIBUTES["production"], THOUSAND_TONS_ID).alias("last"),
+    )
+    known = areas.where((F.col("years") >= 3) & F.col("acres").isNotNull()).withColumn("trend_yield", F.greatest("line", F.lit(0.0)))
+    return known.select(
+        "geography_id", "commodity_id", F.lit(year + 1).alias("year"), "trend_yield", F.col("acres.amount").alias("harvested_acres"),
+        F.col("acres.year").alias("acres_year"), (F.col("trend_yield") * F.col("acres.amount") * METRIC_TONS_A_SHORT_TON).alias("expected_production"),
+        F.col("last.amount").alias("last_production"),
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _NORMALISED_CTE_SQL = f"""{CLEAN_CTE_SQL},
@@ -227,3 +279,37 @@ SELECT year, commodity, sum(amount) FILTER (WHERE category = 'production') AS pr
        sum(amount) FILTER (WHERE category = 'demand') AS demand
 FROM counted GROUP BY ALL HAVING production IS NOT NULL AND demand IS NOT NULL
 """
+SUSPECT_FIGURES_SQL = f"""
+WITH {_NORMALISED_CTE_SQL},
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY geography_id, commodity_id, attribute_id, frequency_id, period_id, base_unit_id ORDER BY year) AS place
+  FROM normalised
+),
+compared AS (
+  SELECT a.geography_id, a.commodity_id, a.attribute_id, a.frequency_id, a.period_id, a.base_unit_id, a.year, a.amount,
+         median(b.amount) AS expected
+  FROM placed a JOIN placed b USING (geography_id, commodity_id, attribute_id, frequency_id, period_id, base_unit_id)
+  WHERE a.place <> b.place AND abs(a.place - b.place) <= 3
+  GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT *, CASE WHEN sign(amount) <> sign(expected) THEN 'sign' ELSE 'scale' END AS reason FROM compared
+WHERE amount <> 0 AND expected <> 0
+  AND (sign(amount) <> sign(expected) OR abs(amount) >= 100 * abs(expected) OR abs(expected) >= 100 * abs(amount))
+"""
+PRODUCTION_OUTLOOK_SQL = f"""
+WITH {_NORMALISED_CTE_SQL},
+annual AS (SELECT * FROM normalised WHERE frequency_id = 1 AND year <= 2025),
+lines AS (
+  SELECT geography_id, commodity_id, greatest(avg(amount) + regr_slope(amount, year) * (2026 - avg(year)), 0) AS trend_yield
+  FROM annual WHERE attribute_id = 14 AND base_unit_id = 9 GROUP BY ALL HAVING count(DISTINCT year) >= 3
+),
+latest AS (
+  SELECT * FROM annual
+  QUALIFY row_number() OVER (PARTITION BY geography_id, commodity_id, attribute_id, base_unit_id ORDER BY year DESC, released_at DESC, amount DESC) = 1
+)
+SELECT l.geography_id, l.commodity_id, 2026 AS year, trend_yield, a.amount AS harvested_acres, a.year AS acres_year,
+       trend_yield * a.amount * 0.90718474 AS expected_production, p.amount AS last_production
+FROM lines l
+JOIN latest a ON a.geography_id = l.geography_id AND a.commodity_id = l.commodity_id AND a.attribute_id = 13 AND a.base_unit_id = 7
+LEFT JOIN latest p ON p.geography_id = l.geography_id AND p.commodity_id = l.commodity_id AND p.attribute_id = 1 AND p.base_unit_id = 3
+"""

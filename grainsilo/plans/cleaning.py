@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainsilo.operators import cleaning, quality
 from grainsilo.operators.selection import first_rows
-from grainsilo.sources import observations, output_root, replace_table
+from grainsilo.sources import observations, output_root, read_table, replace_table
 
 
 def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,6 +120,19 @@ def mixed_unit_series(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 
+def conformed_observations(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the clean statistics (table ``conformed``) after repairing the texts from their ids, so that missing, padded or
+    upper-case texts neither lose rows nor split groups."""
+    texts = {
+        "commodity_id": read_table(spark, base_dir, "commodities").select("commodity_id", "commodity", "commodity_group", "group_desc"),
+        "attribute_id": read_table(spark, base_dir, "attributes").select("attribute_id", "attribute"),
+        "unit_id": read_table(spark, base_dir, "units").select("unit_id", "unit"),
+        "geography_id": read_table(spark, base_dir, "geographies").select("geography_id", "geography"),
+    }
+    repaired = cleaning.with_canonical_texts(observations(spark, base_dir), texts, [("frequency_id", "frequency"), ("period_id", "period")])
+    return replace_table(cleaning.clean_observations(repaired), f"{out_dir or output_root(spark, base_dir)}/conformed")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 # Each constant states what the job of the same name returns, over the tables
 # registered as views under their names; the tests compare the jobs with them.

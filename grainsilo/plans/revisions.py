@@ -90,6 +90,11 @@ def world_total_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def statistic_validity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which each published amount was the valid one; they reproduce the statistics as known at any time."""
+    return latest.validity_periods(clean_table(spark, base_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _KEY = "geography_id, commodity_id, attribute_id, unit_id, year, frequency_id, period_id"
@@ -135,3 +140,16 @@ SELECT year, commodity, unit_id,
        sum(amount) FILTER (WHERE category = 'Demand') AS demand
 FROM labelled GROUP BY 1, 2, 3 HAVING production IS NOT NULL AND demand IS NOT NULL
 """
+STATISTIC_VALIDITY_SQL = f"""
+WITH {CLEAN_CTE_SQL},
+releases AS (
+  SELECT geography_id, commodity_id, attribute_id, unit_id, year, frequency_id, period_id, released_at, max(amount) AS amount FROM clean GROUP BY ALL
+),
+marked AS (
+  SELECT *, lag(amount) OVER w AS earlier, row_number() OVER w AS place FROM releases
+  WINDOW w AS (PARTITION BY geography_id, commodity_id, attribute_id, unit_id, year, frequency_id, period_id ORDER BY released_at)
+)
+SELECT geography_id, commodity_id, attribute_id, unit_id, year, frequency_id, period_id, amount, released_at AS valid_from,
+       lead(released_at) OVER (PARTITION BY geography_id, commodity_id, attribute_id, unit_id, year, frequency_id, period_id ORDER BY released_at) AS valid_to
+FROM marked WHERE place = 1 OR amount IS DISTINCT FROM earlier
+"""

@@ -56,6 +56,9 @@ CASES = [
     (revisions.national_balance_latest, revisions.NATIONAL_BALANCE_LATEST_SQL),
     (hierarchy.dimension_text_mismatches, hierarchy.DIMENSION_TEXT_MISMATCHES_SQL),
     (hierarchy.orphan_ids, hierarchy.ORPHAN_IDS_SQL),
+    (balances.suspect_figures, balances.SUSPECT_FIGURES_SQL),
+    (balances.production_outlook, balances.PRODUCTION_OUTLOOK_SQL),
+    (revisions.statistic_validity, revisions.STATISTIC_VALIDITY_SQL),
     (balances.normalised_statistics, balances.NORMALISED_STATISTICS_SQL),
     (balances.supply_and_use, balances.SUPPLY_AND_USE_SQL),
     (balances.yield_trend, balances.YIELD_TREND_SQL),
