@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from grainsilo.functions.text import is_decimal_number, parse_decimal, strip_white, trim_spaces
 from grainsilo.schema import PRODUCTION_KEY_COLUMNS
+from grainsilo.sources.sinks import keep
 
 
 def trim_strings(df: DataFrame) -> DataFrame:
@@ -89,7 +90,8 @@ def with_canonical_texts(raw: DataFrame, texts: dict[str, DataFrame], unlisted:
     columns, listed = raw.columns, dict(texts)
     for id_col, text_col in unlisted:
         counts = raw.where(F.col(text_col).isNotNull()).groupBy(id_col, trim_spaces(text_col).alias(text_col)).agg((-F.count("*")).alias("_n"))
-        listed[id_col] = counts.groupBy(id_col).agg(F.min_by(text_col, F.struct("_n", text_col)).alias(text_col))
+        # Stored, so that Spark knows how small it is and does not gather all rows of an id in one task for the join.
+        listed[id_col] = keep(counts.groupBy(id_col).agg(F.min_by(text_col, F.struct("_n", text_col)).alias(text_col)))
     for id_col, table in listed.items():
         canonical = table.select(F.col(id_col), F.struct(*[c for c in table.columns if c != id_col]).alias("_texts"))
         raw = raw.join(canonical, id_col, "left")

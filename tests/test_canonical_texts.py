@@ -21,6 +21,17 @@ def test_texts_follow_ids(spark):
     assert sorted(map(tuple, found.collect()), key=key) == sorted(want, key=key)
 
 
+def test_rows_of_one_id_do_not_meet_in_one_task(spark, small):
+    """A few ids hold all rows: the join for their texts must not gather rows by id, even if the table is large."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20k")
+    try:
+        plan = with_canonical_texts(observations(spark, small), {}, [("period_id", "period")])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_every_clean_statistic_is_conformed(spark, small):
     conformed = conformed_observations(spark, small)
     assert clean_table(spark, small).join(conformed, STATISTIC_KEY, "left_anti").count() == 0
