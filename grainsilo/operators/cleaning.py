@@ -36,8 +36,16 @@ def drop_duplicate_rows(df: DataFrame) -> DataFrame:
 
 
 def drop_rows_with_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop rows with a null in any column (or any of ``subset``); empty strings stay."""
-    return df.dropna(how="any", subset=subset)
+    """Drop rows with a null or NaN in any column (or any of ``subset``); empty strings stay.
+
+    Each column has a condition of its own.  Of one condition on all columns, as ``dropna`` has it, the optimizer keeps a variant for
+    every set of renamed columns: half a million for the statistics, which fill the driver's memory.
+    """
+    kinds = {f.name: f.dataType for f in df.schema.fields}
+    for c in subset or df.columns:
+        filled = F.col(c).isNotNull()
+        df = df.where(filled & ~F.isnan(c) if isinstance(kinds[c], (T.DoubleType, T.FloatType)) else filled)
+    return df
 
 
 def drop_nulls_in_key_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

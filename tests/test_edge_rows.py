@@ -55,3 +55,12 @@ def test_empty_input_gives_null_cuts_and_no_trend_rows(spark):
         cuts = bands.band_cuts(series, rel_err=rel_err).collect()
         assert len(cuts) == 1 and cuts[0].low_cut is None and cuts[0].high_cut is None
         assert bands.band_summary(bands.production_bands(series, rel_err)).count() == 0
+
+
+def test_incomplete_rows_of_renamed_columns_are_cheap_to_plan(spark, tmp_path):
+    """What the optimizer knows of the rows grows with the columns, not with the sets of columns."""
+    names = [f"c{i}" for i in range(10)]
+    spark.createDataFrame([(1.0,) * 10, (float("nan"),) * 10, (None,) * 10], ", ".join(f"{c} double" for c in names)).write.parquet(f"{tmp_path}/rows")
+    complete = cleaning.drop_rows_with_nulls(spark.read.parquet(f"{tmp_path}/rows").toDF(*[f"new_{c}" for c in names]))
+    assert complete.count() == 1
+    assert complete._jdf.queryExecution().optimizedPlan().validConstraints().size() < 100
