@@ -14,7 +14,7 @@ from grainsilo.sources.tables import table_path
 from grainsilo.streaming import jobs
 
 # Part of every checkpoint path: a change to a query's state or to the tables it feeds takes a new folder.
-STATE_LAYOUT = "v3"
+STATE_LAYOUT = "v4"
 
 
 def _checkpoint(spark: SparkSession, base_dir: str, name: str) -> str:

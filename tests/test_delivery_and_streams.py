@@ -236,3 +236,13 @@ def test_trends_count_only_new_rows_while_the_cuts_hold(spark, tmp_path):
             assert (r.high_count, r.low_count) == (sum(a > cuts.high_cut for a in own), sum(a <= cuts.low_cut for a in own))
             assert abs(r.avg_production - sum(own) / len(own)) < 1e-6
         assert not found
+
+
+def test_stream_state_lies_on_disk(spark, small, tmp_path):
+    """Only changes of the state go to the checkpoint; a state kept in memory leaves .delta files there."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    jobs.stream_release_volume(spark, f"{small}/observations.parquet", f"{tmp_path}/volume", f"{tmp_path}/progress")
+    written = {f.suffix for f in (tmp_path / "progress" / "state").rglob("1.*")}
+    assert ".changelog" in written and ".delta" not in written
+    assert spark.conf.get(provider) == before
