@@ -29,10 +29,10 @@ def trim_strings(df: DataFrame) -> DataFrame:
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:
     """Keep one copy of each set of fully equal rows (null equals null).
 
-    A whole-row hash aggregate: copies are combined on the map side before the
-    shuffle, so even a row repeated a billion times moves once per task.
+    Rows move to their partition before they are compared.  Few of them are copies, so comparing them in each task of the scan as well
+    would hold nearly all rows that the task reads in memory, and spill them.
     """
-    return df.dropDuplicates()
+    return df.repartition(*df.columns).dropDuplicates()
 
 
 def drop_rows_with_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:

@@ -64,3 +64,15 @@ def test_incomplete_rows_of_renamed_columns_are_cheap_to_plan(spark, tmp_path):
     complete = cleaning.drop_rows_with_nulls(spark.read.parquet(f"{tmp_path}/rows").toDF(*[f"new_{c}" for c in names]))
     assert complete.count() == 1
     assert complete._jdf.queryExecution().optimizedPlan().validConstraints().size() < 100
+
+
+def _before_shuffle(df) -> str:
+    """The part of the plan that runs in the tasks of the scan."""
+    return df._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+
+
+def test_rows_are_compared_after_they_moved(spark):
+    """No task of the scan holds the rows that it reads."""
+    rows = spark.range(100).selectExpr("id % 7 a", "cast(id % 7 as string) b")
+    assert "Aggregate" not in _before_shuffle(cleaning.drop_duplicate_rows(rows))
+    assert cleaning.drop_duplicate_rows(rows).count() == 7
