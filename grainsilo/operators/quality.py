@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from grainsilo.operators.cleaning import trim_strings
 from grainsilo.operators.ranking import quantiles
 from grainsilo.schema import STATISTIC_KEY
+from grainsilo.sources.sinks import keep as stored
 
 
 def iqr_fences(df: DataFrame, column: str = "amount", k: float = 1.5, rel_err: float = 0.01) -> DataFrame:
@@ -38,8 +39,10 @@ def iqr_outliers(
     """Rows strictly outside the fences (``keep="outliers"``) or the rest (``keep="inliers"``).
 
     Null values are never outliers.  The fences are one scalar subquery, so every
-    row is compared with the same pair of quartiles.
+    row is compared with the same pair of quartiles.  The rows are stored first: fences
+    and comparison both need them, and would each compute them anew.
     """
+    df = stored(df)
     fences = iqr_fences(df, column, k, rel_err).select(F.struct("lower_fence", "upper_fence").alias("f")).scalar()
     value = F.col(column)
     outside = (value < fences.getField("lower_fence")) | (value > fences.getField("upper_fence"))

@@ -76,3 +76,16 @@ def test_rows_are_compared_after_they_moved(spark):
     rows = spark.range(100).selectExpr("id % 7 a", "cast(id % 7 as string) b")
     assert "Aggregate" not in _before_shuffle(cleaning.drop_duplicate_rows(rows))
     assert cleaning.drop_duplicate_rows(rows).count() == 7
+
+
+def test_outliers_compute_their_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(i):
+        seen.add(1)
+        return float(i)
+
+    rows = spark.range(20).select(counted.asNondeterministic()("id").alias("amount"))
+    assert quality.iqr_outliers(rows, keep="inliers").count() == 20
+    assert seen.value == 20
