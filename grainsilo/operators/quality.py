@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grainsilo.operators.cleaning import trim_strings
+from grainsilo.operators.cleaning import drop_duplicate_rows, trim_strings
 from grainsilo.operators.ranking import quantiles
 from grainsilo.schema import STATISTIC_KEY
 from grainsilo.sources.sinks import keep as stored
@@ -81,16 +81,17 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def duplicate_row_report(raw: DataFrame, group: str = "commodity_id") -> DataFrame:
     """Per ``group``: rows, exact_repeats (rows - distinct rows) and trim_repeats
-    (distinct rows - distinct rows after trimming outer spaces)."""
+    (distinct rows - distinct rows after trimming outer spaces).
+
+    Like in ``drop_duplicate_rows``, rows move to their partition before they are compared.
+    """
     cols = raw.columns
-    distinct_rows = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    distinct_rows = raw.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     exact = distinct_rows.groupBy(group).agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct")
     )
     trimmed = (
-        trim_strings(distinct_rows.select(*cols))
-        .groupBy(*cols)
-        .agg(F.lit(1).alias("_one"))
+        drop_duplicate_rows(trim_strings(distinct_rows.select(*cols)))
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("_distinct_trimmed"))
     )

@@ -78,6 +78,13 @@ def test_rows_are_compared_after_they_moved(spark):
     assert cleaning.drop_duplicate_rows(rows).count() == 7
 
 
+def test_repeats_are_counted_after_rows_moved(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a "), (2, None)], "commodity_id int, text string")
+    report = quality.duplicate_row_report(rows)
+    assert "Aggregate" not in _before_shuffle(report)
+    assert sorted(map(tuple, report.collect())) == [(1, 3, 1, 1), (2, 1, 0, 0)]
+
+
 def test_outliers_compute_their_rows_once(spark):
     seen = spark.sparkContext.accumulator(0)
 
