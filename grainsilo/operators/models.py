@@ -35,12 +35,14 @@ ROWS_PER_TRAINING_PARTITION = 500_000
 
 
 def training_partitions(train: DataFrame) -> DataFrame:
-    """Coalesce a training table to about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows."""
+    """Bring a training table to about one partition per ``ROWS_PER_TRAINING_PARTITION`` rows.
+
+    Few partitions can hold many rows: each price of the history, for one, becomes twelve training rows where it lies.
+    """
     rows = train.count()
     wanted = max(1, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    if wanted < train.rdd.getNumPartitions():
-        return train.coalesce(wanted)
-    return train
+    now = train.rdd.getNumPartitions()
+    return train.coalesce(wanted) if wanted < now else train.repartition(wanted) if wanted > now else train
 
 
 def boosted_regressor(

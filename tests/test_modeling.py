@@ -6,10 +6,13 @@ import bisect
 import math
 from collections import Counter
 
-from grainsilo.operators import models, quality, selection
+from pyspark.sql import functions as F
+
+from grainsilo.operators import cleaning, models, quality, selection
 from grainsilo.plans import modeling, publish
 from grainsilo.plans.cleaning import clean_table
 from grainsilo.sources import published_table
+from tests.helpers import observation_rows
 
 
 def test_price_forecast_rows(spark, small):
@@ -102,3 +105,10 @@ def test_publishing_again_keeps_earlier_results(spark, small, tmp_path):
     now = published_table(spark, f"{out}/trends")
     assert earlier.inputFiles() != now.inputFiles() and earlier.count() == now.count() == first["trends"]
     assert published_table(spark, f"{out}/nothing") is None
+
+
+def test_many_training_rows_in_one_partition_are_spread(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", 10)
+    for partitions in (1, 20):
+        rows = models.training_partitions(spark.range(0, 95, 1, partitions))
+        assert rows.rdd.getNumPartitions() == 10 and rows.count() == 95
