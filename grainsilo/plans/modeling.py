@@ -21,6 +21,7 @@ from grainsilo.plans.analysis import PIVOT_CTE_SQL, production_demand_pivot_of
 from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
 from grainsilo.schema import BAND_LABELS, DEFAULT_AS_OF, DEFAULT_SEED, MAIN_GRAINS
 from grainsilo.sources import cut_lineage, output_root, replace_table
+from grainsilo.sources.sinks import keep
 
 PRICE_FEATURES = ["year", "commodity_index", "sin_month", "cos_month"]
 DEMAND_FEATURES = ["year", "production", "commodity_index"]
@@ -239,7 +240,9 @@ def production_level_run(
     clean: DataFrame, seed: int = DEFAULT_SEED, trees: int = 100, rel_err: float = 0.01
 ) -> ModelRun:
     """Random-forest band classifier from grain group, geography, period and year (not amount)."""
-    banded = bands.production_bands(selection.production_series(clean), rel_err)
+    # Stored, since cuts and bands both read it and would each clean the statistics anew.
+    series = keep(selection.production_series(clean))
+    banded = bands.production_bands(series, rel_err)
     keyed = ranking.keyed_split(banded, banded.columns, 0.2, seed).withColumn("_label", models.band_index("band"))
     split = cut_lineage(keyed)
     train = split.where(~F.col("is_test"))

@@ -107,6 +107,19 @@ def test_publishing_again_keeps_earlier_results(spark, small, tmp_path):
     assert published_table(spark, f"{out}/nothing") is None
 
 
+def test_band_model_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(amount):
+        seen.add(1)
+        return amount
+
+    rows = cleaning.clean_observations(observation_rows(spark)).where("attribute = 'Production' and geography = 'United States'").localCheckpoint()
+    modeling.production_level_run(rows.withColumn("amount", counted.asNondeterministic()("amount")), trees=2).scores.collect()
+    assert seen.value == rows.count()
+
+
 def test_many_training_rows_in_one_partition_are_spread(spark, monkeypatch):
     monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", 10)
     for partitions in (1, 20):
