@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from grainsilo.operators.features import frequency_index
 from grainsilo.schema import BAND_LABELS
-from grainsilo.sources.sinks import keep, located
+from grainsilo.sources.sinks import cut_lineage, keep, located
 
 
 def assemble_features(columns: list[str], out: str = "features") -> VectorAssembler:
@@ -48,11 +48,17 @@ def training_partitions(train: DataFrame) -> DataFrame:
 def boosted_regressor(
     train: DataFrame, features: list[str], label: str, rounds: int = 100, seed: int = 42
 ) -> PipelineModel:
-    """Squared-error gradient-boosted trees (depth 6, step 0.3, 256 bins) on ``features``."""
-    train = training_partitions(train)
+    """Squared-error gradient-boosted trees (depth 6, step 0.3, 256 bins) on ``features``.
+
+    Rows of equal features end in the same leaf of every tree.  For squared errors their mean, weighted by their number, gives
+    the same splits and leaves as the rows themselves, so each round reads every combination of features once.
+    """
+    weighted = train.groupBy(*features).agg(F.avg(label).alias(label), F.count(label).cast("double").alias("_rows"))
+    train = training_partitions(cut_lineage(weighted))
     gbt = GBTRegressor(
         featuresCol="features",
         labelCol=label,
+        weightCol="_rows",
         predictionCol="prediction",
         lossType="squared",
         maxIter=rounds,

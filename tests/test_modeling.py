@@ -125,3 +125,17 @@ def test_many_training_rows_in_one_partition_are_spread(spark, monkeypatch):
     for partitions in (1, 20):
         rows = models.training_partitions(spark.range(0, 95, 1, partitions))
         assert rows.rdd.getNumPartitions() == 10 and rows.count() == 95
+
+
+def test_boosting_reads_equal_features_once(spark, monkeypatch):
+    """Repeats of a combination of features weigh as much as they are many, but are not read again each round."""
+    rows = [(float(x), 10.0 * x * x + i % 3) for x in range(6) for i in range(3 * (x + 1))]
+    table, seen = spark.createDataFrame(rows, "x double, y double"), []
+    spread = models.training_partitions
+    monkeypatch.setattr(models, "training_partitions", lambda train: seen.append(train.count()) or spread(train))
+    stump = models.boosted_regressor(table, ["x"], "y", rounds=1)
+    means = {x: sum(y for v, y in rows if v == x) / (3 * (x + 1)) for x in range(6)}
+    assert seen == [6] and all(math.isclose(r.prediction, means[r.x]) for r in stump.transform(table).collect())
+    # A leaf over several combinations holds the mean of all their rows.
+    same = models.boosted_regressor(table.withColumn("x", F.lit(1.0)), ["x"], "y", rounds=1)
+    assert math.isclose(same.transform(table.withColumn("x", F.lit(1.0))).first().prediction, sum(y for _, y in rows) / len(rows))
