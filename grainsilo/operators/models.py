@@ -145,9 +145,11 @@ def forest_classifier(
     features = TextFeatures(train, categorical, min(bins, train.count()))
     rows = features.transform(train).withMetadata(label, {"ml_attr": {"type": "nominal", "name": label, "vals": list(classes)}})
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins
+        featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins, cacheNodeIds=True
     )
     inputs = [f"{c}_category" for c in categorical] + [f"{c}_index" for c in categorical] + list(numeric)
+    # Neighbouring rows that are alike count in the same nodes and bins of all trees, which then stay in the processor's cache.
+    rows = cut_lineage(rows.select(*inputs, label).sortWithinPartitions(*inputs))
     return TextModel(features, Pipeline(stages=[assemble_features(inputs), forest]).fit(rows))
 
 

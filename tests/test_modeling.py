@@ -139,3 +139,16 @@ def test_boosting_reads_equal_features_once(spark, monkeypatch):
     # A leaf over several combinations holds the mean of all their rows.
     same = models.boosted_regressor(table.withColumn("x", F.lit(1.0)), ["x"], "y", rounds=1)
     assert math.isclose(same.transform(table.withColumn("x", F.lit(1.0))).first().prediction, sum(y for _, y in rows) / len(rows))
+
+
+def test_forest_computes_its_rows_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def counted(year):
+        seen.add(1)
+        return year
+
+    rows = spark.createDataFrame([(f"place {i % 7}", 2000.0 + i, float(i % 2)) for i in range(60)], "place string, year double, y double")
+    models.forest_classifier(rows.withColumn("year", counted("year")), ["place"], ["year"], "y", trees=2)
+    assert seen.value == 60
