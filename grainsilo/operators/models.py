@@ -127,6 +127,10 @@ class TextModel:
         return self.model.transform(self.features.transform(rows))
 
 
+# Equal training rows of a forest are drawn in this many parts at most.
+DRAWS = 20
+
+
 def forest_classifier(
     train: DataFrame,
     categorical: list[str],
@@ -141,15 +145,22 @@ def forest_classifier(
 
     A text column may have more values than ``bins`` or than there are rows.  The most frequent values are categories, the
     rest share one; beside it the index enters as a number, by which these are told apart too.
+
+    Rows of equal features and label are trained on as up to ``DRAWS`` rows that share their weight.  Every row counts, each tree still
+    draws a sample of its own, and the training set grows with the combinations of features, not with the rows.
     """
     features = TextFeatures(train, categorical, min(bins, train.count()))
     rows = features.transform(train).withMetadata(label, {"ml_attr": {"type": "nominal", "name": label, "vals": list(classes)}})
     forest = RandomForestClassifier(
-        featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins, cacheNodeIds=True
+        featuresCol="features", labelCol=label, predictionCol="prediction", numTrees=trees, seed=seed, maxBins=bins, cacheNodeIds=True,
+        weightCol="_weight",
     )
     inputs = [f"{c}_category" for c in categorical] + [f"{c}_index" for c in categorical] + list(numeric)
     # Neighbouring rows that are alike count in the same nodes and bins of all trees, which then stay in the processor's cache.
-    rows = cut_lineage(rows.select(*inputs, label).sortWithinPartitions(*inputs))
+    counted = rows.groupBy(*inputs, label).agg(F.count("*").alias("_rows"))
+    draws = F.least("_rows", F.lit(DRAWS)).cast("int")
+    weighted = counted.select(*inputs, label, F.explode(F.array_repeat(F.col("_rows") / draws, draws)).alias("_weight"))
+    rows = cut_lineage(weighted.sortWithinPartitions(*inputs))
     return TextModel(features, Pipeline(stages=[assemble_features(inputs), forest]).fit(rows))
 
 

@@ -152,3 +152,16 @@ def test_forest_computes_its_rows_once(spark):
     rows = spark.createDataFrame([(f"place {i % 7}", 2000.0 + i, float(i % 2)) for i in range(60)], "place string, year double, y double")
     models.forest_classifier(rows.withColumn("year", counted("year")), ["place"], ["year"], "y", trees=2)
     assert seen.value == 60
+
+
+def test_forest_reads_equal_rows_in_few_parts(spark, monkeypatch):
+    """All rows count, but training does not grow with rows of equal features and label."""
+    table, read = spark.range(3000).selectExpr("concat('place ', id % 3) place", "2000D year", "double(id % 10 = 0) y"), []
+    cut = models.cut_lineage
+    monkeypatch.setattr(models, "cut_lineage", lambda rows: read.append(cut(rows)) or read[-1])
+    model = models.forest_classifier(table, ["place"], ["year"], "y", trees=5)
+    [rows] = read
+    assert rows.count() == 6 * models.DRAWS and math.isclose(rows.agg(F.sum("_weight")).first()[0], 3000)
+    assert rows.schema["y"].metadata["ml_attr"]["vals"] and rows.schema["place_category"].metadata["ml_attr"]["type"] == "nominal"
+    # A leaf holds the share of each label among all rows, not among the combinations.
+    assert all(0.8 < r.probability[0] < 0.97 for r in model.transform(table.limit(3)).collect())
