@@ -26,13 +26,27 @@ def trim_strings(df: DataFrame) -> DataFrame:
     )
 
 
-def drop_duplicate_rows(df: DataFrame) -> DataFrame:
-    """Keep one copy of each set of fully equal rows (null equals null).
+# Rows that one task compares: with more of them there are more tasks, not larger ones.
+ROWS_PER_TASK = 250_000
+
+
+def equal_rows_together(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` with equal rows in one partition, and so many partitions that each fits in a task's memory.
+
+    ``rows`` is the number of rows or more, if known; otherwise they are counted, which reads no column of a stored table.
+    """
+    wanted = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
+    usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(wanted, *df.columns) if wanted > usual else df.repartition(*df.columns)
+
+
+def drop_duplicate_rows(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """Keep one copy of each set of fully equal rows (null equals null); ``rows`` is their number or more, if known.
 
     Rows move to their partition before they are compared.  Few of them are copies, so comparing them in each task of the scan as well
     would hold nearly all rows that the task reads in memory, and spill them.
     """
-    return df.repartition(*df.columns).dropDuplicates()
+    return equal_rows_together(df, rows).dropDuplicates()
 
 
 def drop_rows_with_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:

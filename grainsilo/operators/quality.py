@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from grainsilo.operators.cleaning import drop_duplicate_rows, trim_strings
+from grainsilo.operators.cleaning import drop_duplicate_rows, equal_rows_together, trim_strings
 from grainsilo.operators.ranking import quantiles
 from grainsilo.schema import STATISTIC_KEY
 from grainsilo.sources.sinks import keep as stored
@@ -85,13 +85,13 @@ def duplicate_row_report(raw: DataFrame, group: str = "commodity_id") -> DataFra
 
     Like in ``drop_duplicate_rows``, rows move to their partition before they are compared.
     """
-    cols = raw.columns
-    distinct_rows = raw.repartition(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    cols, rows = raw.columns, raw.count()
+    distinct_rows = equal_rows_together(raw, rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     exact = distinct_rows.groupBy(group).agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct")
     )
     trimmed = (
-        drop_duplicate_rows(trim_strings(distinct_rows.select(*cols)))
+        drop_duplicate_rows(trim_strings(distinct_rows.select(*cols)), rows)
         .groupBy(group)
         .agg(F.count(F.lit(1)).alias("_distinct_trimmed"))
     )

@@ -78,6 +78,18 @@ def test_rows_are_compared_after_they_moved(spark):
     assert cleaning.drop_duplicate_rows(rows).count() == 7
 
 
+def test_more_rows_are_compared_in_more_tasks(spark):
+    """With one partition set for shuffles, a task still compares a bounded number of rows."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    try:
+        kept = cleaning.drop_duplicate_rows(spark.range(600_000).selectExpr("id % 500000 a"))
+        sizes = [r["count"] for r in kept.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(sizes) == 500_000 and max(sizes) < 250_000
+
+
 def test_repeats_are_counted_after_rows_moved(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, "a "), (2, None)], "commodity_id int, text string")
     report = quality.duplicate_row_report(rows)
