delivery_reconciliation: published rows move without their texts

Symptom: delivery_reconciliation wrote and read many times its input in shuffles and filled the disk on 0.12 GB.
Evidence: All 19 columns of the published rows moved to remove repeats (484 MB), though only ids, amount and release time are used.
Fix: clean_observations can be told which columns a job reads and drops the others, once incomplete rows are gone, before rows move.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1168 -> 1059 s, shuffle 8.71 -> 5.50 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 453 -> 554 MB; at 6 GB of input CPU 5706 -> 5827 s, shuffle 53.52 -> 34.60 GB, spill 28.34 -> 0.00 GB, read 6.79 -> 6.79 GB, longest task 110 -> 120 s, peak JVM execution memory of a task 1007 -> 470 MB; with hot keys, at 1 GB of input CPU 1116 -> 1163 s, shuffle 8.70 -> 5.47 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 45 -> 52 s, peak JVM execution memory of a task 453 -> 453 MB.

@@ -79,11 +79,18 @@ def cast_amount_and_year(df: DataFrame, amount: str = "amount", year: str = "yea
     )
 
 
-def clean_observations(raw: DataFrame) -> DataFrame:
-    """Trim text, remove repeated rows, drop incomplete rows, then type the amount."""
-    return raw.transform(trim_strings).transform(drop_duplicate_rows).transform(drop_rows_with_nulls).transform(
-        cast_amount_and_year
-    )
+def clean_observations(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Trim text, remove repeated rows, drop incomplete rows, then type the amount.
+
+    For a job that reads only ``columns``, the others are left out before rows move to be compared, so that less moves.  Rows that
+    agree in ``columns`` are then repeats.  A row incomplete in any column is dropped all the same.
+    """
+    trimmed = trim_strings(raw)
+    if columns:
+        distinct = drop_duplicate_rows(drop_rows_with_nulls(trimmed).select(*columns), raw.count())
+    else:
+        distinct = drop_rows_with_nulls(drop_duplicate_rows(trimmed))
+    return cast_amount_and_year(distinct)
 
 
 def unparsable_amounts(raw: DataFrame, amount: str = "amount") -> DataFrame:

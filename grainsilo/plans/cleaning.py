@@ -10,9 +10,9 @@ from grainsilo.operators.selection import first_rows
 from grainsilo.sources import observations, output_root, read_table, replace_table
 
 
-def clean_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The clean statistics (lazy): trimmed, de-duplicated, complete, amount typed."""
-    return cleaning.clean_observations(observations(spark, base_dir))
+def clean_table(spark: SparkSession, base_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The clean statistics (lazy): trimmed, de-duplicated, complete, amount typed; only the distinct rows of ``columns``, if given."""
+    return cleaning.clean_observations(observations(spark, base_dir), columns)
 
 
 def trim_strings(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -62,7 +62,9 @@ def delivery_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     delivered = parsed_rows(classify_lines(read_table(spark, base_dir, "source_lines")))
     lines = delivered.groupBy("file_name", *STATISTIC_KEY, "amount").agg(F.count(F.lit(1)).alias("_n"))
-    amounts = clean_table(spark, base_dir).select(*STATISTIC_KEY, "amount").distinct()
+    # With their release times, the many releases of one statistic are not all compared in one task.
+    published = clean_table(spark, base_dir, [*STATISTIC_KEY, "amount", "released_at"])
+    amounts = published.select(*STATISTIC_KEY, "amount").distinct()
     equal = [lines[c] == amounts[c] for c in STATISTIC_KEY] + [lines["amount"].eqNullSafe(amounts["amount"])]
     found = lines.join(amounts.withColumn("_same", F.lit(True)), equal, "left").select(
         *[lines[c] for c in ["file_name", *STATISTIC_KEY]], "_n", "_same"

@@ -179,6 +179,12 @@ def test_delivery_reconciliation(spark, small, odd):
         assert got == expected
 
 
+def test_reconciliation_moves_no_texts_of_published_rows(spark, small):
+    plan = delivery_reconciliation(spark, small)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not [line for line in moved if "commodity_group" in line]
+
+
 def test_csv_scan_keeps_every_value(spark):
     # Made-up texts that are hard to write as CSV.
     texts = [None, "", "  padded ", "a,b", 'say "x"', "back\\slash", "tab\t", "two\nlines", "carriage\r\nreturn", "Año", '\\"', "'"]

@@ -15,6 +15,19 @@ def test_clean_merges_padding_and_drops_incomplete(spark):
     assert dict(clean.dtypes)["amount"] == "double"
 
 
+def test_clean_rows_of_some_columns_are_those_of_the_clean_table(spark):
+    """A row incomplete in a column that is left out is dropped all the same, and only the columns asked for move."""
+    rows, columns = observation_rows(spark), ["commodity", "year", "amount"]
+    some = cleaning.clean_observations(rows, columns)
+    expected = cleaning.clean_observations(rows).select(columns).distinct()
+    assert some.columns == columns and dict(some.dtypes)["amount"] == "double"
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, expected.collect()))
+    assert some.where("amount = 7").count() == 0
+    assert cleaning.clean_observations(rows.limit(0), columns).count() == 0
+    plan = some._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and "geography" not in plan.rpartition("Exchange")[2].partition("\n")[0]
+
+
 def test_exact_fences_and_outliers(spark):
     clean = cleaning.clean_observations(observation_rows(spark))
     fences = quality.iqr_fences(clean, "amount", 1.5, 0.0).first()
