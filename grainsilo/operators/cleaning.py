@@ -7,7 +7,7 @@ comes last, so texts that both become null can leave equal rows behind.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,23 +30,29 @@ def trim_strings(df: DataFrame) -> DataFrame:
 ROWS_PER_TASK = 250_000
 
 
-def equal_rows_together(df: DataFrame, rows: int | None = None) -> DataFrame:
-    """``df`` with equal rows in one partition, and so many partitions that each fits in a task's memory.
+def equal_rows_together(df: DataFrame, rows: int | None = None, columns: list[str] | None = None) -> DataFrame:
+    """``df`` with rows that are equal (in ``columns``, if given) in one partition, and so many partitions that each fits in a task's memory.
 
     ``rows`` is the number of rows or more, if known; otherwise they are counted, which reads no column of a stored table.
     """
     wanted = -(-(df.count() if rows is None else rows) // ROWS_PER_TASK)
     usual = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(wanted, *df.columns) if wanted > usual else df.repartition(*df.columns)
+    columns = columns or df.columns
+    return df.repartition(wanted, *columns) if wanted > usual else df.repartition(*columns)
 
 
-def drop_duplicate_rows(df: DataFrame, rows: int | None = None) -> DataFrame:
+def drop_duplicate_rows(df: DataFrame, rows: int | None = None, totals: dict[str, Column] | None = None) -> DataFrame:
     """Keep one copy of each set of fully equal rows (null equals null); ``rows`` is their number or more, if known.
 
+    ``totals`` are aggregates over the copies, by name.  Columns of those names are not compared.
+
     Rows move to their partition before they are compared.  Few of them are copies, so comparing them in each task of the scan as well
     would hold nearly all rows that the task reads in memory, and spill them.
     """
-    return equal_rows_together(df, rows).dropDuplicates()
+    if not totals:
+        return equal_rows_together(df, rows).dropDuplicates()
+    compared = [c for c in df.columns if c not in totals]
+    return equal_rows_together(df, rows, compared).groupBy(*compared).agg(*[total.alias(c) for c, total in totals.items()])
 
 
 def drop_rows_with_nulls(df: DataFrame, subset: list[str] | None = None) -> DataFrame:

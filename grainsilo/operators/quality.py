@@ -6,10 +6,11 @@ and only the (small) aggregated rows meet the dimension tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from grainsilo.functions.text import trim_spaces
 from grainsilo.operators.cleaning import drop_duplicate_rows, equal_rows_together, trim_strings
 from grainsilo.operators.ranking import quantiles
 from grainsilo.schema import STATISTIC_KEY
@@ -79,23 +80,37 @@ def null_profile(df: DataFrame) -> DataFrame:
     return counts.select(F.inline(entries), F.col("_rows").alias("rows"))
 
 
+def outer_spaces(df: DataFrame) -> Column:
+    """Which texts of a row have outer spaces, how many before the text and how long it is with them: the trimmed row and this give the row."""
+    padded = []
+    for i, f in enumerate(df.schema.fields):
+        if isinstance(f.dataType, T.StringType):
+            text = F.col(f.name)
+            before = F.length(text) - F.length(F.ltrim(text))
+            padded.append(F.when(text != trim_spaces(text), F.concat_ws(" ", F.lit(i), before, F.length(text))))
+    return F.concat_ws(",", *padded)
+
+
 def duplicate_row_report(raw: DataFrame, group: str = "commodity_id") -> DataFrame:
     """Per ``group``: rows, exact_repeats (rows - distinct rows) and trim_repeats
     (distinct rows - distinct rows after trimming outer spaces).
 
-    Like in ``drop_duplicate_rows``, rows move to their partition before they are compared.
+    Like in ``drop_duplicate_rows``, rows move to their partition before they are compared.  They move once: equal rows are also equal
+    when trimmed, so both kinds of repeats are counted where equal trimmed rows meet.
     """
-    cols, rows = raw.columns, raw.count()
-    distinct_rows = equal_rows_together(raw, rows).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    exact = distinct_rows.groupBy(group).agg(
-        F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("_distinct")
+    cols = raw.columns
+    # A task groups its rows twice, with counts beside them, and that takes more memory than one grouping: it gets a third of the rows.
+    rows = 3 * raw.count()
+    trimmed = trim_strings(raw.where(F.col(group).isNotNull()).withColumn("_spaces", outer_spaces(raw)))
+    distinct_rows = equal_rows_together(trimmed, rows, cols).groupBy(*cols, "_spaces").agg(F.count(F.lit(1)).alias("_rows"))
+    # Equal trimmed rows are together already, and Spark does not move them again.
+    distinct_trimmed = drop_duplicate_rows(
+        distinct_rows.select(*cols, "_rows", F.lit(1).alias("_distinct")), rows, {"_rows": F.sum("_rows"), "_distinct": F.sum("_distinct")}
     )
-    trimmed = (
-        drop_duplicate_rows(trim_strings(distinct_rows.select(*cols)), rows)
-        .groupBy(group)
-        .agg(F.count(F.lit(1)).alias("_distinct_trimmed"))
+    counts = distinct_trimmed.groupBy(group).agg(
+        F.sum("_rows").alias("rows"), F.sum("_distinct").alias("_distinct"), F.count(F.lit(1)).alias("_distinct_trimmed")
     )
-    return exact.join(trimmed, group).select(
+    return counts.select(
         group,
         "rows",
         (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
