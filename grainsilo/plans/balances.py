normalised_statistics: rows move without their texts

Symptom: normalised_statistics shuffled about seven times its input.
Evidence: To remove repeats, all 19 columns of the statistics moved (476 of 601 MB), though the figures use only ids, amount and release time.
Fix: It asks the cleaning for these columns only, so the texts are checked for gaps and then left out before rows move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 785 -> 561 s, shuffle 6.07 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 352 -> 671 MB; at 6 GB of input CPU 3282 -> 2708 s, shuffle 36.83 -> 18.22 GB, spill 27.87 -> 0.00 GB, read 5.41 -> 5.41 GB, longest task 24 -> 19 s, peak JVM execution memory of a task 940 -> 403 MB; with hot keys, at 1 GB of input CPU 661 -> 564 s, shuffle 6.01 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 352 -> 671 MB.

@@ -9,7 +9,7 @@ from grainsilo.operators.aggregates import pivot_complete
 from grainsilo.operators.geography import ancestor_pairs
 from grainsilo.operators.models import forest_regressor, load_model, save_model
 from grainsilo.plans.cleaning import CLEAN_CTE_SQL, clean_table
-from grainsilo.schema import ANNUAL_FREQUENCY_ID, DEFAULT_AS_OF, DEFAULT_SEED, MAIN_GRAINS
+from grainsilo.schema import ANNUAL_FREQUENCY_ID, DEFAULT_AS_OF, DEFAULT_SEED, MAIN_GRAINS, STATISTIC_KEY
 from grainsilo.sources import keep, output_root, read_table
 
 # Base units of the conversion table.
@@ -50,7 +50,8 @@ def normalised_statistics_of(clean: DataFrame, conversions: DataFrame) -> DataFr
 
 def normalised_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest figure of every statistic, converted so that areas can be compared and added."""
-    return normalised_statistics_of(clean_table(spark, base_dir), read_table(spark, base_dir, "unit_conversions"))
+    clean = clean_table(spark, base_dir, [*STATISTIC_KEY, "amount", "released_at"])
+    return normalised_statistics_of(clean, read_table(spark, base_dir, "unit_conversions"))
 
 
 def supply_and_use(spark: SparkSession, base_dir: str) -> DataFrame:

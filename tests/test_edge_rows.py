@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from grainsilo.operators import bands, cleaning, quality, selection
 from grainsilo.plans.analysis import production_demand_pivot_of
+from grainsilo.plans.balances import normalised_statistics
 from tests.helpers import observation_rows
 
 
@@ -28,6 +29,12 @@ def test_clean_rows_of_some_columns_are_those_of_the_clean_table(spark):
     assert "Exchange" in plan and "geography" not in plan.rpartition("Exchange")[2].partition("\n")[0]
 
 
+def test_normalised_statistics_move_no_texts(spark, small):
+    plan = normalised_statistics(spark, small)._jdf.queryExecution().executedPlan().toString()
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert moved and not [line for line in moved if "commodity_group" in line]
+
+
 def test_exact_fences_and_outliers(spark):
     clean = cleaning.clean_observations(observation_rows(spark))
     fences = quality.iqr_fences(clean, "amount", 1.5, 0.0).first()
